@@ -165,20 +165,24 @@ def histogram(df: DataFrame, cols: list, bins: int = 30, by: str | None = None,
     grp_expr = [F.lit(all_label)]
     if by:
         grp_expr.append(F.col(q(by)).cast("string"))
-    binned = []
+    names, bins_exprs = [], []
     for c in cols:
         lo, hi = lims[c]
         if lo is None:
             continue
         x = F.col(q(c)).cast("double")
         if hi == lo:
-            b = F.lit(0)
+            b = F.when(x.isNotNull(), F.lit(0))
         else:
             b = F.least(F.floor(F.lit(bins) * (x - F.lit(lo)) / F.lit(hi - lo)), F.lit(bins - 1))
-        binned.append(F.when(x.isNotNull(), F.struct(F.lit(c).alias("column"), b.cast("int").alias("bin"))))
-    long = df.select(F.explode(F.array(*grp_expr)).alias("grp"),
-                     F.explode(F.array(*binned)).alias("__c")).filter(F.col("__c").isNotNull())
-    counts = long.groupBy("__c.column", "grp", "__c.bin").agg(F.count(F.lit(1)).alias("count"))
+        names.append(c)
+        bins_exprs.append(b.cast("int"))
+    name_arr = F.array(*[F.lit(c) for c in names])
+    long = (df.select(F.explode(F.array(*grp_expr)).alias("grp"), F.array(*bins_exprs).alias("__b"))
+            .select("grp", F.posexplode("__b").alias("__i", "bin"))
+            .filter(F.col("bin").isNotNull())
+            .select("grp", F.element_at(name_arr, F.col("__i") + 1).alias("column"), "bin"))
+    counts = long.groupBy("column", "grp", "bin").agg(F.count(F.lit(1)).alias("count"))
     grp_list = [all_label] + (groups if groups is not None else [])
     if by and groups is None:
         grp_list += [r[0] for r in df.select(F.col(q(by)).cast("string")).distinct().collect()]
