@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from fleetlens.operators import evaluate, prepare, profile
-from fleetlens.session import new_output_path
+from fleetlens.session import materialize, new_output_path
 from fleetlens.sources.tables import read_table
 
 KEY = "account_id"
@@ -153,7 +153,7 @@ def json_instance_batches(spark: SparkSession, data_dir: str, size: int = 500) -
 def churn_model(spark: SparkSession, data_dir: str):
     """Fit the boosted churn classifier on the training split; returns (model, rows, names)."""
     rows, names = encoded(spark, data_dir)
-    rows = rows.withColumn("vec", array_to_vector(F.transform("features", lambda v: F.coalesce(v, F.lit(0.0)))))
+    rows = materialize(rows.withColumn("vec", array_to_vector(F.transform("features", lambda v: F.coalesce(v, F.lit(0.0))))))
     train = rows.filter(F.col("split") == "train").withColumn("label_d", F.col("label").cast("double"))
     gbt = GBTClassifier(featuresCol="vec", labelCol="label_d", maxDepth=5, stepSize=0.2, subsamplingRate=0.8,
                         maxIter=100, seed=SEED)

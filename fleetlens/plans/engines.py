@@ -20,7 +20,7 @@ from fleetlens.functions.columns import normal_pdf
 from fleetlens.functions.packing import pack_float64
 from fleetlens.operators import maintenance, prepare, timeseries
 from fleetlens.operators.evaluate import binary_counts
-from fleetlens.session import new_output_path
+from fleetlens.session import materialize, new_output_path
 from fleetlens.sources.tables import ENGINE_SENSORS, ENGINE_SETTINGS, read_table
 
 KEY, ORDER = "unit_id", "cycle"
@@ -146,7 +146,7 @@ def logistic_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Nearly unregularised logistic model (C = 1e5) on smoothed scaled sensors; test cycles with truth."""
     scaler = training_scaler(spark, data_dir)
     train = feature_vector(smoothed(scaled_train(spark, data_dir, scaler)), MODEL_FEATURES)
-    train = train.withColumn("label", F.col("label_30").cast("double"))
+    train = materialize(train.withColumn("label", F.col("label_30").cast("double")).select("features", "label"))
     n = train.count()
     model = LogisticRegression(regParam=1.0 / (1e5 * max(n, 1)), standardization=False, maxIter=200,
                                featuresCol="features", labelCol="label").fit(train)
@@ -173,7 +173,7 @@ def sequence_predictions(spark: SparkSession, data_dir: str, n: int = 10) -> Dat
         flat = F.transform(F.flatten("window"), lambda x: F.coalesce(x, F.lit(0.0)))
         return df.withColumn("features", array_to_vector(flat)).withColumn("label", F.col("label_30").cast("double"))
 
-    model = LogisticRegression(regParam=1e-3, maxIter=200).fit(vec(tr))
+    model = LogisticRegression(regParam=1e-3, maxIter=200).fit(materialize(vec(tr).select("features", "label")))
     pred = model.transform(vec(te))
     prob = vector_to_array("probability")[1]
     return pred.select(KEY, ORDER, "label_30", (prob > 0.5).cast("int").alias("predicted"),
@@ -210,8 +210,9 @@ def engine_warning_lead(spark: SparkSession, data_dir: str) -> DataFrame:
 def rul_regressor_model(spark: SparkSession, data_dir: str, scaler=None):
     scaler = scaler or training_scaler(spark, data_dir)
     train = feature_vector(smoothed(scaled_train(spark, data_dir, scaler)), MODEL_FEATURES)
+    train = materialize(train.withColumn("rul_d", F.col("rul").cast("double")).select("features", "rul_d"))
     return GBTRegressor(featuresCol="features", labelCol="rul_d", maxIter=50, maxDepth=5, stepSize=0.1,
-                        seed=7).fit(train.withColumn("rul_d", F.col("rul").cast("double")))
+                        seed=7).fit(train)
 
 
 def engine_rul_regressor(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -233,7 +234,7 @@ def engine_survival_rul(spark: SparkSession, data_dir: str) -> DataFrame:
     seen = test_all.withColumn("__left", F.max(ORDER).over(Window.partitionBy(KEY)) - F.col(ORDER))
     censored = seen.filter(F.col("__left") > 0).select(
         *MODEL_FEATURES, F.col("__left").cast("double").alias("time"), F.lit(0.0).alias("censor"))
-    fit_rows = feature_vector(train.unionByName(censored), MODEL_FEATURES)
+    fit_rows = materialize(feature_vector(train.unionByName(censored), MODEL_FEATURES).select("features", "time", "censor"))
     model = AFTSurvivalRegression(featuresCol="features", labelCol="time", censorCol="censor",
                                   maxIter=200).fit(fit_rows)
     test = feature_vector(test_all.filter(F.col("rul").isNotNull()), MODEL_FEATURES)
