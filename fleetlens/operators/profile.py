@@ -174,7 +174,8 @@ def histogram(df: DataFrame, cols: list, bins: int = 30, by: str | None = None,
         if hi == lo:
             b = F.when(x.isNotNull(), F.lit(0))
         else:
-            b = F.least(F.floor(F.lit(bins) * (x - F.lit(lo)) / F.lit(hi - lo)), F.lit(bins - 1))
+            # least() skips nulls, so guard null inputs explicitly.
+            b = F.when(x.isNotNull(), F.least(F.floor(F.lit(bins) * (x - F.lit(lo)) / F.lit(hi - lo)), F.lit(bins - 1)))
         names.append(c)
         bins_exprs.append(b.cast("int"))
     name_arr = F.array(*[F.lit(c) for c in names])
@@ -267,7 +268,8 @@ def pair_density(df: DataFrame, cols: list, bins: int = 10) -> DataFrame:
         elif hi == lo:
             bexpr[c] = F.when(x.isNotNull(), F.lit(0))
         else:
-            bexpr[c] = F.least(F.floor(F.lit(bins) * (x - F.lit(lo)) / F.lit(hi - lo)), F.lit(bins - 1)).cast("int")
+            bexpr[c] = F.when(x.isNotNull(), F.least(F.floor(F.lit(bins) * (x - F.lit(lo)) / F.lit(hi - lo)),
+                                                     F.lit(bins - 1))).cast("int")
     pairs = [F.struct(F.lit(a).alias("col_a"), F.lit(b).alias("col_b"),
                       bexpr[a].alias("bin_a"), bexpr[b].alias("bin_b"))
              for i, a in enumerate(cols) for b in cols[i + 1:]]
