@@ -196,13 +196,22 @@ def scaled_supervised(spark: SparkSession, data_dir: str):
 
 
 def pm25_sequence_forecaster(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Next-hour pollution from the previous hour's scaled variables; errors in original units."""
+    """Next-hour pollution from the previous hour's scaled variables; errors in original units.
+
+    The model predicts the change from the previous hour with a robust (Huber)
+    linear regression on the eight scaled variables, so it starts from
+    persistence and corrects it; predictions return to original units with the
+    training statistics.
+    """
     data, stats = scaled_supervised(spark, data_dir)
-    model = GBTRegressor(featuresCol="features", labelCol="target", maxIter=40, maxDepth=5, lossType="absolute",
-                         seed=5).fit(data.filter(F.col("split") == "train"))
     lo, hi = stats["target"]
+    lo, span = (lo or 0.0), ((hi or 0.0) - (lo or 0.0)) or 1.0
+    data = data.withColumn("__prev", (F.col("var1_t1") - F.lit(lo)) / F.lit(span)).withColumn(
+        "__delta", F.col("target") - F.col("__prev"))
+    model = LinearRegression(featuresCol="features", labelCol="__delta", loss="huber", maxIter=100).fit(
+        data.filter(F.col("split") == "train"))
     pred = model.transform(data.filter(F.col("split") == "test"))
-    pred = pred.withColumn("predicted", F.col("prediction") * F.lit((hi or 0) - (lo or 0)) + F.lit(lo or 0))
+    pred = pred.withColumn("predicted", (F.col("__prev") + F.col("prediction")) * F.lit(span) + F.lit(lo))
     return pred.select(KEY, "time", F.col("target_raw").alias("actual"), "predicted",
                        (F.col("target_raw") - F.col("predicted")).alias("residual"))
 
