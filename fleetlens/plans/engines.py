@@ -239,3 +239,16 @@ def engine_survival_rul(spark: SparkSession, data_dir: str) -> DataFrame:
                                   maxIter=200).fit(fit_rows)
     test = feature_vector(test_all.filter(F.col("rul").isNotNull()), MODEL_FEATURES)
     return model.transform(test).select(KEY, ORDER, "rul", F.col("prediction").alias("predicted"))
+
+
+def rul_prediction_contributions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Exact Shapley contributions and bias of each test-cycle prediction of the RUL regressor."""
+    from fleetlens.operators.explain import contributions
+
+    scaler = training_scaler(spark, data_dir)
+    model = rul_regressor_model(spark, data_dir, scaler)
+    test = smoothed(scaled_test(spark, data_dir, scaler)).filter(F.col("rul").isNotNull())
+    pred = model.transform(feature_vector(test, MODEL_FEATURES)).withColumn(
+        "__x", vector_to_array("features")).withColumnRenamed("prediction", "predicted")
+    out = contributions(pred, model, "__x", [KEY, ORDER, "predicted"], len(MODEL_FEATURES))
+    return out.select(KEY, ORDER, "predicted", "bias", "contributions")
