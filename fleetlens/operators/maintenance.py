@@ -80,17 +80,23 @@ def telemetry_features(hourly: DataFrame, keys: list, sensors: list, every: int
     lo = -(long_gap - 1 + long_n - 1)
     wl = w.rangeBetween(lo, -(long_gap - 1))
     feats = {}
+    complete = None
     for s in sensors:
         cs, cl = F.count(s).over(ws), F.count(s).over(wl)
-        feats[f"{s}_mean_3h"] = F.when(cs == short, F.avg(s).over(ws))
-        feats[f"{s}_sd_3h"] = F.when(cs == short, F.stddev_samp(s).over(ws))
-        feats[f"{s}_mean_24h"] = F.when(cl == long_n, F.avg(s).over(wl))
-        feats[f"{s}_std_24h"] = F.when(cl == long_n, F.stddev_samp(s).over(wl))
+        ok = (cs == short) & (cl == long_n)
+        complete = ok if complete is None else complete & ok
+        feats[f"{s}_mean_3h"] = F.avg(s).over(ws)
+        feats[f"{s}_sd_3h"] = F.stddev_samp(s).over(ws)
+        feats[f"{s}_mean_24h"] = F.avg(s).over(wl)
+        feats[f"{s}_std_24h"] = F.stddev_samp(s).over(wl)
     names = ([f"{s}_mean_3h" for s in sensors] + [f"{s}_sd_3h" for s in sensors]
              + [f"{s}_mean_24h" for s in sensors] + [f"{s}_std_24h" for s in sensors])
-    # The windows run over all hourly rows; only then are the label rows kept.
-    out = hourly.withColumns(feats).filter(((F.col("hidx") + 1) % every) == 0)
-    out = out.withColumn("tidx", F.col("hidx") + 1).dropna(subset=names)
+    # The windows run over all hourly rows; only then are the label rows kept.  One
+    # completeness flag (every hour of both windows has a value for every sensor)
+    # replaces per-column null tests, which keeps the optimizer's constraint set small.
+    out = hourly.withColumns(feats).withColumn("__complete", complete)
+    out = out.filter(F.col("__complete") & (((F.col("hidx") + 1) % every) == 0))
+    out = out.withColumn("tidx", F.col("hidx") + 1)
     return out.select(*keys, "tidx", from_epoch_seconds(F.col("tidx") * HOUR).alias("label_time"), *names)
 
 

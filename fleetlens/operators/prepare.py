@@ -3,8 +3,8 @@ label and one-hot encoding, trend and season features, dropping collinear
 columns, ordered, timed, seeded and exact-size splits, sampling and batching.
 
 Exact-size seeded splits need a global rank.  ``global_rank`` range-partitions
-the rows by a hash of ``(seed, id)``, checkpoints them to the shared
-checkpoint folder, counts each partition and adds offsets, so the ranking is
+the rows by a hash of ``(seed, id)``, stores them in the shared checkpoint
+folder, counts each partition and adds offsets, so the ranking is
 distributed and never sorts everything in one task.
 """
 
@@ -151,16 +151,17 @@ def seeded_key(id_col: str, seed: int):
 def global_rank(df: DataFrame, order: list, name: str = "position", partitions: int | None = None) -> DataFrame:
     """0-based global position of every row under a total ``order`` (exact, distributed).
 
-    Rows are range-partitioned on ``order`` and checkpointed to the shared
-    checkpoint folder so both passes see the same partitions; partition sizes
-    (one number per partition) give the offsets for the in-partition ranks.
+    Rows are range-partitioned on ``order`` and stored with their partition id
+    in the shared checkpoint folder so both passes see the same partitions;
+    partition sizes (one number per partition) give the offsets for the
+    in-partition ranks.
     """
-    from fleetlens.session import ensure_checkpoint_dir
+    from fleetlens.session import materialize
 
     spark = df.sparkSession
-    ensure_checkpoint_dir(spark)
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    r = df.repartitionByRange(n, *order).withColumn("__pid", F.spark_partition_id()).checkpoint(eager=True)
+    # The partition id is stored with each row, so counts and ranks agree.
+    r = materialize(df.repartitionByRange(n, *order).withColumn("__pid", F.spark_partition_id()))
     counts = sorted((row[0], row[1]) for row in r.groupBy("__pid").count().collect())
     offsets, acc = [], 0
     for pid, c in counts:

@@ -207,28 +207,32 @@ def histogram(df: DataFrame, cols: list, bins: int = 30, by: str | None = None,
 def correlation_matrix(df: DataFrame, cols: list) -> DataFrame:
     """Pairwise-complete Pearson correlation for every ordered pair, with its row count.
 
-    One aggregation computes the co-moment sums of every unordered pair; the
+    Each row is expanded to one ``(pair, x, y)`` row per unordered column pair
+    where both values are present; one grouped aggregation (partial
+    aggregation before the shuffle) computes the co-moment sums per pair.  The
     result is mirrored so ``r(a, b) == r(b, a)`` exactly and ``r(a, a) == 1``.
     """
-    aggs = []
     pairs = [(i, j) for i in range(len(cols)) for j in range(i, len(cols))]
-    for i, j in pairs:
-        a, b = F.col(q(cols[i])).cast("double"), F.col(q(cols[j])).cast("double")
-        aggs += [F.regr_count(b, a).alias(f"n_{i}_{j}"), F.regr_sxx(b, a).alias(f"sxx_{i}_{j}"),
-                 F.regr_syy(b, a).alias(f"syy_{i}_{j}"), F.regr_sxy(b, a).alias(f"sxy_{i}_{j}")]
-    row = df.agg(*aggs)
-    structs = []
-    for i, j in pairs:
-        n, sxx, syy, sxy = (F.col(f"{k}_{i}_{j}") for k in ("n", "sxx", "syy", "sxy"))
-        ok = (n >= 2) & (sxx > 0) & (syy > 0)
-        r = F.lit(1.0) if i == j else F.least(F.lit(1.0), F.greatest(F.lit(-1.0), sxy / F.sqrt(sxx * syy)))
-        rr = F.when(ok, r)
-        structs.append(F.struct(F.lit(cols[i]).alias("col_a"), F.lit(cols[j]).alias("col_b"),
-                                n.cast("long").alias("n"), rr.alias("r")))
-        if i != j:
-            structs.append(F.struct(F.lit(cols[j]).alias("col_a"), F.lit(cols[i]).alias("col_b"),
-                                    n.cast("long").alias("n"), rr.alias("r")))
-    return row.select(F.explode(F.array(*structs)).alias("p")).select("p.*")
+    structs = [F.struct(F.lit(k).alias("p"), F.col(q(cols[i])).cast("double").alias("x"),
+                        F.col(q(cols[j])).cast("double").alias("y")) for k, (i, j) in enumerate(pairs)]
+    long = df.select(F.inline(F.array(*structs))).filter(F.col("x").isNotNull() & F.col("y").isNotNull())
+    agg = long.groupBy("p").agg(F.count(F.lit(1)).alias("n"), F.regr_sxx("y", "x").alias("sxx"),
+                                F.regr_syy("y", "x").alias("syy"), F.regr_sxy("y", "x").alias("sxy"))
+    ia = F.element_at(F.array(*[F.lit(i) for i, _ in pairs]), F.col("p") + 1)
+    ja = F.element_at(F.array(*[F.lit(j) for _, j in pairs]), F.col("p") + 1)
+    names = F.array(*[F.lit(c) for c in cols])
+    ok = (F.col("n") >= 2) & (F.col("sxx") > 0) & (F.col("syy") > 0)
+    r = F.when(ia == ja, F.lit(1.0)).otherwise(
+        F.least(F.lit(1.0), F.greatest(F.lit(-1.0), F.col("sxy") / F.sqrt(F.col("sxx") * F.col("syy")))))
+    one = agg.select(F.element_at(names, ia + 1).alias("col_a"), F.element_at(names, ja + 1).alias("col_b"),
+                     F.col("n").cast("long").alias("n"), F.when(ok, r).alias("r"))
+    mirrored = one.filter(F.col("col_a") != F.col("col_b")).select(
+        F.col("col_b").alias("col_a"), F.col("col_a").alias("col_b"), "n", "r")
+    # Pairs where no row has both values still appear, with n = 0.
+    grid = df.sparkSession.createDataFrame([(cols[i], cols[j]) for i in range(len(cols)) for j in range(len(cols))],
+                                           "col_a string, col_b string")
+    out = grid.join(one.unionByName(mirrored), ["col_a", "col_b"], "left")
+    return out.select("col_a", "col_b", F.coalesce("n", F.lit(0).cast("long")).alias("n"), "r")
 
 
 def box_stats(df: DataFrame, cols: list, small_limit: int = 5_000_000) -> DataFrame:

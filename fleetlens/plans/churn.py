@@ -104,7 +104,7 @@ def churn_training_export(spark: SparkSession, data_dir: str) -> DataFrame:
     with the feature name list beside them."""
     rows, names = encoded(spark, data_dir)
     path = new_output_path(spark, "churn_training")
-    rows = rows.checkpoint(eager=True)
+    rows = materialize(rows)
     write_training_csv(rows, path + "/data")
     spark.createDataFrame([(i, n) for i, n in enumerate(names)], "position int, feature string").coalesce(1).write.mode(
         "error").json(path + "/features")
@@ -124,7 +124,7 @@ def churn_libsvm_export(spark: SparkSession, data_dir: str, shards: int = 4) ->
     rows, _ = encoded(spark, data_dir)
     out = rows.filter(F.col("split") == "train").select(KEY, libsvm_line("label", "features").alias("line"))
     path = new_output_path(spark, "churn_libsvm")
-    out = out.checkpoint(eager=True)
+    out = materialize(out)
     out.select("line").repartition(max(2, shards)).write.mode("error").text(path)
     return out
 
@@ -143,7 +143,7 @@ def json_instance_batches(spark: SparkSession, data_dir: str, size: int = 500) -
                                  F.transform("__rows", lambda r: r["features"]).alias("instances")))
     out = g.select("batch", "n", "first_account_id", "last_account_id", payload.alias("payload"))
     path = new_output_path(spark, "json_instances")
-    out = out.checkpoint(eager=True)
+    out = materialize(out)
     out.select("payload").write.mode("error").text(path)
     return out
 

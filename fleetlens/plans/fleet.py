@@ -10,7 +10,7 @@ from pyspark.sql import types as T
 from fleetlens.functions.columns import epoch_seconds, from_epoch_seconds
 from fleetlens.operators import anomaly, maintenance, profile, timeseries
 from fleetlens.operators.evaluate import class_report
-from fleetlens.session import new_output_path
+from fleetlens.session import lean_planning, materialize, new_output_path
 from fleetlens.sources.tables import SENSORS, nan_to_null, read_table
 
 KEYS = ["machine_id"]
@@ -77,21 +77,32 @@ def failure_features(telemetry: DataFrame, errors: DataFrame, maint: DataFrame,
                      failures: DataFrame, machines: DataFrame) -> DataFrame:
     """The labelled 3-hourly feature table from the five logs (no I/O).
 
-    ``telemetry`` must already have NaN as null.  One lazy plan: hourly means,
-    two window passes for the sensor features, error counts and failure labels
-    expanded to their label times and joined on ``(machine, label time)``, and
-    a running window for component ages.
+    ``telemetry`` must already have NaN as null.  Hourly means, two window
+    passes for the sensor features, error counts and failure labels expanded to
+    their label times and joined on ``(machine, label time)``, and a running
+    window for component ages.  The result is materialized (planned with
+    constraint propagation off, see ``lean_planning``).
     """
+    with lean_planning(telemetry.sparkSession):
+        return materialize(_failure_features(telemetry, errors, maint, failures, machines))
+
+
+def _failure_features(telemetry: DataFrame, errors: DataFrame, maint: DataFrame,
+                      failures: DataFrame, machines: DataFrame) -> DataFrame:
     t = telemetry.select("machine_id", "reading_time", *SENSORS, "received_at").dropDuplicates()
     hourly = maintenance.hourly_means(t, KEYS, "reading_time", SENSORS)
-    feats = maintenance.telemetry_features(hourly, KEYS, SENSORS)
+    # Stored once: the label-time rows are a third of the hourly rows, and cutting the
+    # lineage here keeps later joins from re-planning (and re-running) the window stage.
+    feats = materialize(maintenance.telemetry_features(hourly, KEYS, SENSORS))
     errs = maintenance.error_counts(normalized_errors(errors), KEYS, "error_time", "error_id", ERROR_CODES)
     labels = maintenance.failure_labels(failures.dropDuplicates(), KEYS, "failure_time", "failure")
-    out = feats.join(errs, [*KEYS, "tidx"], "left").join(labels, [*KEYS, "tidx"], "left")
-    out = out.na.fill(0, [f"{e}_count" for e in ERROR_CODES]).na.fill("none", ["failure"])
-    out = maintenance.component_ages(out, maint.dropDuplicates(), KEYS, "label_time", "maint_time",
-                                     "comp", COMPONENTS)
-    out = out.join(machines.select("machine_id", "model", "age"), "machine_id", "left")
+    ages = maintenance.component_ages(feats.select(*KEYS, "tidx", "label_time"), maint.dropDuplicates(), KEYS,
+                                      "label_time", "maint_time", "comp", COMPONENTS).drop("label_time")
+    out = (feats.join(errs, [*KEYS, "tidx"], "left").join(labels, [*KEYS, "tidx"], "left")
+           .join(ages, [*KEYS, "tidx"], "left")
+           .join(machines.select("machine_id", "model", "age"), "machine_id", "left"))
+    counts = {f"{e}_count": F.coalesce(F.col(f"{e}_count"), F.lit(0).cast("long")) for e in ERROR_CODES}
+    out = out.withColumns(counts).withColumn("failure", F.coalesce("failure", F.lit("none")))
     return out.select(*FEATURE_COLUMNS)
 
 

@@ -116,11 +116,44 @@ def ship_package(spark: SparkSession) -> None:
 
 
 def materialize(df):
-    """Write ``df`` to the shared checkpoint folder and continue from there.
+    """Write ``df`` once as Parquet under the shared checkpoint folder and read it back.
 
-    Used before iterative work (model fitting, repeated passes) so each pass
-    reads stored rows instead of recomputing the lineage, and so a lost
-    executor does not force a recomputation from the raw tables.
+    Used before iterative work (model fitting, repeated passes) and to cut long
+    plans: later passes read stored columns (with pruning) instead of
+    recomputing the lineage, and a lost executor does not force a recomputation
+    from the raw tables.  Unlike ``DataFrame.checkpoint`` the rows are computed
+    only once.
     """
-    ensure_checkpoint_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+    spark = df.sparkSession
+    path = f"{ensure_checkpoint_dir(spark).rstrip('/')}/fleetlens-tables/{uuid.uuid4().hex}"
+    df.write.mode("error").parquet(path)
+    return spark.read.parquet(path)
+
+
+class lean_planning:
+    """Context manager that turns off the optimizer's constraint propagation.
+
+    Constraint propagation only infers extra filters; on wide plans with many
+    window columns, joins and unions it can take longer than the job itself,
+    and adaptive execution repeats it at every stage.  Jobs that build such
+    plans run them inside this block and materialize the result before
+    leaving, so the setting only affects their own planning.
+    """
+
+    KEY = "spark.sql.constraintPropagation.enabled"
+
+    def __init__(self, spark: SparkSession):
+        self.spark = spark
+        self.previous = None
+
+    def __enter__(self):
+        self.previous = self.spark.conf.get(self.KEY, None)
+        self.spark.conf.set(self.KEY, "false")
+        return self
+
+    def __exit__(self, *exc):
+        if self.previous is None:
+            self.spark.conf.unset(self.KEY)
+        else:
+            self.spark.conf.set(self.KEY, self.previous)
+        return False
