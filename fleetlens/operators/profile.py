@@ -285,9 +285,10 @@ def pair_density(df: DataFrame, cols: list, bins: int = 10) -> DataFrame:
 def kernel_density(df: DataFrame, col: str, points: int = 1000) -> DataFrame:
     """Gaussian kernel density on a fixed grid (Scott-style bandwidth s * n^(-1/5)).
 
-    Each value contributes to every grid point inside the native plan (generate
-    plus partial aggregation), so the work spreads over all tasks and only one
-    partial sum per grid point and task is shuffled.
+    Each distinct value (weighted by its count) contributes to every grid point
+    inside the native plan (generate plus partial aggregation), so the work
+    spreads over all tasks and only one partial sum per grid point and task is
+    shuffled.
     """
     vals = df.select(F.col(q(col)).cast("double").alias("v")).filter(F.col("v").isNotNull())
     st = vals.agg(F.count("v").alias("n"), F.stddev_samp("v").alias("s"),
@@ -305,9 +306,12 @@ def kernel_density(df: DataFrame, col: str, points: int = 1000) -> DataFrame:
         grid = spark.range(points).select(F.col("id").cast("int").alias("i")).withColumn("x", xs)
         return grid.withColumn("density", F.lit(None).cast("double"))
     c = 1.0 / (math.sqrt(2 * math.pi) * h * n)
-    exploded = vals.select("v", F.explode(F.sequence(F.lit(0), F.lit(points - 1))).alias("i"))
+    # Repeated values are collapsed first (exact: each carries its count), so the
+    # kernel work grows with distinct values rather than rows.
+    distinct = vals.groupBy("v").agg(F.count(F.lit(1)).alias("w"))
+    exploded = distinct.select("v", "w", F.explode(F.sequence(F.lit(0), F.lit(points - 1))).alias("i"))
     z = (xs - F.col("v")) / F.lit(h)
-    dens = exploded.groupBy("i").agg((F.sum(F.exp(-0.5 * z * z)) * F.lit(c)).alias("density"))
+    dens = exploded.groupBy("i").agg((F.sum(F.col("w") * F.exp(-0.5 * z * z)) * F.lit(c)).alias("density"))
     return dens.select(F.col("i").cast("int").alias("i"), xs.alias("x"), "density")
 
 
