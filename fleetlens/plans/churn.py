@@ -15,6 +15,7 @@ from pyspark.sql import types as T
 
 from fleetlens.operators import evaluate, prepare, profile
 from fleetlens.session import materialize, new_output_path
+from fleetlens.sources.files import libsvm_line, write_training_csv
 from fleetlens.sources.tables import read_table
 
 KEY = "account_id"
@@ -91,14 +92,6 @@ def encoded(spark: SparkSession, data_dir: str):
     return out, feature_names
 
 
-def write_training_csv(df: DataFrame, path: str, label: str = "label", features: str = "features") -> None:
-    """Label first, no header or index, one folder per split (``split=<name>``)."""
-    n = df.select(F.max(F.size(features))).first()[0] or 0
-    cols = [F.col(label).cast("string")] + [F.col(features)[i].cast("string") for i in range(n)]
-    df.select("split", F.concat_ws(",", *[F.coalesce(c, F.lit("")) for c in cols]).alias("value")).write.mode(
-        "error").partitionBy("split").text(path)
-
-
 def churn_training_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """Encoded churn rows written as headerless CSV, label first, one folder per split,
     with the feature name list beside them."""
@@ -111,14 +104,6 @@ def churn_training_export(spark: SparkSession, data_dir: str) -> DataFrame:
     return rows
 
 
-def libsvm_line(label: str, features: str):
-    """``label i:v ...`` for non-zero (non-null) features, 1-based indices ascending."""
-    pairs = F.transform(F.col(features), lambda v, i: F.when(
-        v.isNotNull() & (v != 0), F.concat((i + 1).cast("string"), F.lit(":"), v.cast("string"))))
-    kept = F.filter(pairs, lambda s: s.isNotNull())
-    return F.concat_ws(" ", F.col(label).cast("string"), F.array_join(kept, " "))
-
-
 def churn_libsvm_export(spark: SparkSession, data_dir: str, shards: int = 4) -> DataFrame:
     """Training rows as sparse LibSVM lines written into several shards."""
     rows, _ = encoded(spark, data_dir)
