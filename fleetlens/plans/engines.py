@@ -34,7 +34,10 @@ HORIZON = 30
 def engine_runs(spark: SparkSession, data_dir: str, run_set: str) -> DataFrame:
     """Rows of one run set, each (unit, cycle) once, with ``cycle_norm`` = cycle."""
     df = read_table(spark, data_dir, "engine_cycles").filter(F.col("run_set") == run_set)
-    return df.dropDuplicates([KEY, ORDER]).drop("run_set").withColumn("cycle_norm", F.col(ORDER).cast("double"))
+    # One shuffle by unit serves both the de-duplication and every per-unit window
+    # (a unit has a few hundred cycles, so the partitioning cannot skew).
+    df = df.repartition(KEY).dropDuplicates([KEY, ORDER])
+    return df.drop("run_set").withColumn("cycle_norm", F.col(ORDER).cast("double"))
 
 
 def training_scaler(spark: SparkSession, data_dir: str):
