@@ -27,7 +27,8 @@ def to_long(df: DataFrame, cols: list, ids: list | None = None, name: str = "col
 
 
 def exact_quantiles(long_df: DataFrame, group: str, value: str, qs: list,
-                    small_limit: int = 5_000_000, accuracy: int = 1_000_000) -> DataFrame:
+                    small_limit: int = 5_000_000, accuracy: int = 1_000_000,
+                    counts: dict | None = None) -> DataFrame:
     """Exact quantiles with linear interpolation at position ``q * (n - 1)``.
 
     Returns ``(group, q, quantile)``.  Groups of at most ``small_limit`` values
@@ -37,7 +38,9 @@ def exact_quantiles(long_df: DataFrame, group: str, value: str, qs: list,
     the values inside it, so no task ever holds more than a bracket.
     """
     vals = long_df.filter(F.col(value).isNotNull()).select(group, value)
-    counts = {r[0]: r[1] for r in vals.groupBy(group).count().collect()}
+    if counts is None:
+        counts = {r[0]: r[1] for r in vals.groupBy(group).count().collect()}
+    counts = {k: v for k, v in counts.items() if v}
     if not counts:
         return long_df.sparkSession.createDataFrame([], f"{group} string, q double, quantile double")
     if max(counts.values()) <= small_limit:
@@ -96,11 +99,15 @@ def _bracketed_quantiles(vals: DataFrame, group: str, value: str, qs: list, coun
 def describe(df: DataFrame, cols: list, name: str = "column", small_limit: int = 5_000_000) -> DataFrame:
     """Count, mean, sample std (null below 2), min, interpolated quartiles, max and nulls."""
     long = to_long(df, cols, name=name)
-    base = long.groupBy(name).agg(
+    stats = long.groupBy(name).agg(
         F.count("value").alias("count"), F.avg("value").alias("mean"),
         F.stddev_samp("value").alias("std"), F.min("value").alias("min"),
         F.max("value").alias("max"), F.count_if(F.col("value").isNull()).alias("nulls"))
-    qt = exact_quantiles(long, name, "value", [0.25, 0.5, 0.75], small_limit=small_limit)
+    # One row per column: collected once, it picks the quantile method and joins back.
+    rows = stats.collect()
+    base = df.sparkSession.createDataFrame(rows, stats.schema)
+    qt = exact_quantiles(long, name, "value", [0.25, 0.5, 0.75], small_limit=small_limit,
+                         counts={r[name]: r["count"] for r in rows})
     wide = qt.groupBy(name).agg(*[
         F.max(F.when(F.col("q") == F.lit(x), F.col("quantile"))).alias(a)
         for x, a in ((0.25, "p25"), (0.5, "p50"), (0.75, "p75"))])
