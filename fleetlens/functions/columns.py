@@ -166,3 +166,27 @@ def nearest_centre(features: list, centres: dict) -> Column:
             sq = term if sq is None else sq + term
         cands.append(F.struct(F.sqrt(sq).alias("distance"), F.lit(name).alias("name")))
     return F.array_min(F.array(*cands))
+
+
+def reshape_tensor(col, rows: int, cols: int, scale: float = 1.0) -> Column:
+    """Flat array -> ``rows x cols`` nested array, each value multiplied by ``scale``."""
+    a = F.transform(_c(col), lambda v: v.cast("double") * F.lit(scale))
+    return F.transform(F.sequence(F.lit(0), F.lit(rows - 1)), lambda r: F.slice(a, r * cols + 1, cols))
+
+
+def flatten_tensor(col) -> Column:
+    return F.flatten(_c(col))
+
+
+def json_field(col, path: str) -> Column:
+    """One field of JSON text by a ``$.a.b`` path, as text (null when absent or invalid)."""
+    return F.get_json_object(_c(col), path)
+
+
+def to_json_text(*cols) -> Column:
+    return F.to_json(F.struct(*[_c(c) for c in cols]))
+
+
+def starts_with_pattern(col, pattern: str) -> Column:
+    """Regular-expression prefix test."""
+    return _c(col).rlike("^(" + pattern + ")")

@@ -210,3 +210,24 @@ def concordance(df: DataFrame, time: str, predicted: str, observed: str | None =
             add(r["pr"], r["n"])
             total_later += r["n"]
     return (conc + 0.5 * ties) / comparable if comparable else float("nan")
+
+
+def cross_entropy(df: DataFrame, label: str, logits: str) -> float:
+    """Mean negative log probability of the true class from logit arrays (log-sum-exp form)."""
+    lse = F.array_max(logits) + F.log(F.aggregate(
+        F.col(logits), F.lit(0.0), lambda acc, v: acc + F.exp(v - F.array_max(logits))))
+    nll = lse - F.element_at(F.col(logits), F.col(label) + 1)
+    return float(df.agg(F.avg(nll)).first()[0])
+
+
+def residual_report(df: DataFrame, keys: list, actual: str, predictions: list) -> DataFrame:
+    """Truth, each prediction and ``actual - prediction`` per key."""
+    return df.select(*keys, actual, *predictions,
+                     *[(F.col(actual) - F.col(p)).alias(f"{p}_residual") for p in predictions])
+
+
+def warning_lead_time(df: DataFrame, key: str, cycle: str, predicted: str, end: str) -> DataFrame:
+    """Per unit: first cycle with an alarm and the cycles from it to ``end``."""
+    g = df.groupBy(key).agg(F.min(F.when(F.col(predicted) == 1, F.col(cycle))).alias("first_alarm_cycle"),
+                            F.max(end).alias("end_cycle"))
+    return g.withColumn("lead", F.col("end_cycle") - F.col("first_alarm_cycle"))

@@ -129,3 +129,11 @@ def additive_forecast(keys: list, ds: str, y: str, periods: int = 60, n_changepo
         return out[keys + [ds, "actual", "yhat", "yhat_lower", "yhat_upper"]]
 
     return run
+
+
+def future_frame(df: DataFrame, keys: list, ds: str, periods: int = 60) -> DataFrame:
+    """History dates plus ``periods`` following days per series (``is_future`` marks the new rows)."""
+    last = df.groupBy(*keys).agg(F.max(ds).alias("__last"))
+    fut = last.select(*keys, F.explode(F.sequence(F.date_add("__last", 1), F.date_add("__last", periods))).alias(ds))
+    return df.select(*keys, ds).withColumn("is_future", F.lit(False)).unionByName(
+        fut.withColumn("is_future", F.lit(True)))

@@ -217,3 +217,16 @@ def top_class(df: DataFrame, scores: str, names: dict | None = None, prefix: str
 def append_rows(frames: list) -> DataFrame:
     """Union all by name; missing columns become null."""
     return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), frames)
+
+
+def group_agg(df: DataFrame, keys: list, aggs: dict) -> DataFrame:
+    """Grouped aggregates from ``{output: (function, column)}``, e.g. ``{"n": ("count", "*")}``."""
+    exprs = []
+    for out, (fn, col) in aggs.items():
+        c = F.lit(1) if col == "*" else F.col(q(col))
+        exprs.append(getattr(F, fn)(c).alias(out))
+    return df.groupBy(*keys).agg(*exprs)
+
+
+def distinct_keys(df: DataFrame, keys: list) -> DataFrame:
+    return df.select(*keys).distinct()
