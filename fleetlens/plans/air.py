@@ -13,7 +13,7 @@ from pyspark.sql import types as T
 
 from fleetlens.functions.columns import timestamp_from_parts
 from fleetlens.operators import evaluate, forecast, prepare, profile, timeseries
-from fleetlens.session import materialize, new_output_path, ship_package
+from fleetlens.session import materialize, new_output_path, ship_package, write_report
 from fleetlens.sources.tables import read_table
 
 KEY = "station_id"
@@ -123,19 +123,28 @@ def weekly_pm25_linear_forecast(spark: SparkSession, data_dir: str) -> DataFrame
     data = split.filter(F.size(F.filter("features_arr", lambda x: x.isNull())) == 0).withColumn(
         "features", array_to_vector("features_arr"))
     data = materialize(data.select(KEY, "week_start", "position", "actual", "split", "features"))
+    # Weekly series are small (stations x weeks): about one partition per million rows
+    # keeps each solver step a cheap job.
+    data = data.coalesce(max(1, data.count() // 1_000_000))
     train, valid = data.filter(F.col("split") == "train"), data.filter(F.col("split") == "validation")
     if train.isEmpty() or valid.isEmpty():
         return spark.createDataFrame([], f"{KEY} long, week_start timestamp_ntz, actual double, one_step double, "
                                          "recursive double")
-    lr = LinearRegression(featuresCol="features", labelCol="actual", loss="huber", maxIter=200)
+    lr = LinearRegression(featuresCol="features", labelCol="actual", loss="huber", maxIter=60, tol=1e-6)
     grid = [{lr.regParam: r, lr.epsilon: e} for r in (0.0, 1e-4, 1e-3, 1e-2, 0.03, 0.1, 0.3, 1.0)
             for e in (1.01, 1.1, 1.35, 2.0)]
-    best = None
-    for _i, model in lr.fitMultiple(train, grid):
+
+    def fit_one(params):
+        model = lr.copy(params).fit(train)
         mae = model.transform(valid).select(F.avg(F.abs(F.col("actual") - F.col("prediction")))).first()[0]
-        mae = float("inf") if mae is None else mae
-        if best is None or mae < best[0]:
-            best = (mae, model)
+        return (float("inf") if mae is None else mae), model
+
+    # The 32 fits are independent small jobs: submit them concurrently, as MLlib's tuners do.
+    from concurrent.futures import ThreadPoolExecutor
+
+    with ThreadPoolExecutor(max_workers=8) as pool:
+        results = list(pool.map(fit_one, grid))
+    best = min(enumerate(results), key=lambda t: (t[1][0], t[0]))[1]
     model = best[1]
     test = data.filter(F.col("split") == "test")
     one = model.transform(test).select(KEY, "week_start", "position", "actual", F.col("prediction").alias("one_step"))
@@ -146,7 +155,16 @@ def weekly_pm25_linear_forecast(spark: SparkSession, data_dir: str) -> DataFrame
         forecast.recursive_linear([KEY], "position", "actual", "__start", model.coefficients.toArray().tolist(),
                                   float(model.intercept)),
         f"{KEY} long, position long, recursive double")
-    return one.join(rec, [KEY, "position"], "left").select(KEY, "week_start", "actual", "one_step", "recursive")
+    out = materialize(one.join(rec, [KEY, "position"], "left").select(
+        KEY, "week_start", "actual", "one_step", "recursive"))
+    naive = weekly_pm25_seasonal_naive(spark, data_dir).join(out.select(KEY, "week_start"), [KEY, "week_start"])
+    ape = lambda f: F.when(F.col("actual") != 0, F.abs(F.col("actual") - F.col(f)) / F.col("actual"))
+    report = (out.agg(F.lit("mdape_one_step").alias("metric"), F.median(ape("one_step")).alias("value"))
+              .unionByName(out.agg(F.lit("mdape_recursive").alias("metric"), F.median(ape("recursive")).alias("value")))
+              .unionByName(naive.agg(F.lit("mdape_seasonal_naive").alias("metric"),
+                                     F.median(ape("forecast")).alias("value"))))
+    write_report(report, "weekly_linear_forecast_metrics")
+    return out
 
 
 def daily_pm25_additive_forecast(spark: SparkSession, data_dir: str, periods: int = 60) -> DataFrame:
@@ -212,8 +230,10 @@ def pm25_sequence_forecaster(spark: SparkSession, data_dir: str) -> DataFrame:
         data.filter(F.col("split") == "train"))
     pred = model.transform(data.filter(F.col("split") == "test"))
     pred = pred.withColumn("predicted", (F.col("__prev") + F.col("prediction")) * F.lit(span) + F.lit(lo))
-    return pred.select(KEY, "time", F.col("target_raw").alias("actual"), "predicted",
-                       (F.col("target_raw") - F.col("predicted")).alias("residual"))
+    out = materialize(pred.select(KEY, "time", F.col("target_raw").alias("actual"), "predicted",
+                                  (F.col("target_raw") - F.col("predicted")).alias("residual")))
+    write_report(evaluate.regression_metrics(out, "actual", "predicted"), "pm25_forecaster_metrics")
+    return out
 
 
 def pm25_best_iteration(spark: SparkSession, data_dir: str, iterations: int = 25) -> DataFrame:

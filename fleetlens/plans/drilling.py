@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetlens.operators import evaluate, prepare
-from fleetlens.session import materialize, new_output_path
+from fleetlens.session import materialize, new_output_path, write_report
 from fleetlens.sources.tables import read_table
 
 KEY = "run_id"
@@ -72,8 +72,10 @@ def drilling_anomaly_classifier(spark: SparkSession, data_dir: str) -> DataFrame
     """Dense anomaly network: trained, saved, reloaded and used to score the held-out runs."""
     path, data = train_anomaly_model(spark, data_dir)
     model = PipelineModel.load(path)
-    scored = score(model, data.filter(F.col("split") == "test"))
-    return scored.select(KEY, "has_anomaly", "predicted", "probability")
+    scored = materialize(score(model, data.filter(F.col("split") == "test")).select(
+        KEY, "has_anomaly", "predicted", "probability"))
+    write_report(drilling_test_metrics(scored), "drilling_anomaly_metrics")
+    return scored
 
 
 def drilling_test_metrics(scored: DataFrame) -> DataFrame:

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from fleetlens.functions.columns import argmax, softmax
 from fleetlens.operators import prepare
-from fleetlens.session import materialize
+from fleetlens.session import materialize, write_report
 from fleetlens.sources.tables import read_table
 
 
@@ -46,4 +46,9 @@ def digit_image_classifier(spark: SparkSession, data_dir: str, hidden: int = 32)
     probs = vector_to_array("probability")
     idx = F.col("prediction").cast("int")
     lab = F.element_at(F.array(*[F.lit(x) for x in labels]), idx + 1)
-    return pred.select("vec_id", "label", lab.cast("int").alias("predicted"), F.element_at(probs, idx + 1).alias("probability"))
+    out = materialize(pred.select("vec_id", "label", lab.cast("int").alias("predicted"),
+                                  F.element_at(probs, idx + 1).alias("probability")))
+    write_report(out.agg(F.count(F.lit(1)).alias("n"),
+                         F.avg((F.col("label") == F.col("predicted")).cast("double")).alias("accuracy")),
+                 "digit_classifier_metrics")
+    return out

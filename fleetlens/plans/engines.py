@@ -20,7 +20,7 @@ from fleetlens.functions.columns import normal_pdf
 from fleetlens.functions.packing import pack_float64
 from fleetlens.operators import maintenance, prepare, timeseries
 from fleetlens.operators.evaluate import binary_counts
-from fleetlens.session import materialize, new_output_path
+from fleetlens.session import materialize, new_output_path, write_report
 from fleetlens.sources.tables import ENGINE_SENSORS, ENGINE_SETTINGS, read_table
 
 KEY, ORDER = "unit_id", "cycle"
@@ -161,8 +161,11 @@ def logistic_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def engine_failure_logistic(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Failure-within-30-cycles logistic classifier evaluated on the test runs."""
-    return logistic_predictions(spark, data_dir)
+    """Failure-within-30-cycles logistic classifier evaluated on the test runs; accuracy,
+    precision and recall of the test rows are written as a report."""
+    pred = materialize(logistic_predictions(spark, data_dir))
+    write_report(binary_counts(pred, "label_30", "predicted"), "engine_failure_logistic_metrics")
+    return pred
 
 
 def sequence_predictions(spark: SparkSession, data_dir: str, n: int = 10) -> DataFrame:
@@ -184,8 +187,13 @@ def sequence_predictions(spark: SparkSession, data_dir: str, n: int = 10) -> Dat
 
 
 def engine_sequence_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Failure-within-30-cycles prediction from each engine's last 10 cycles."""
-    return sequence_predictions(spark, data_dir)
+    """Failure-within-30-cycles prediction from each engine's last 10 cycles; its test metrics
+    are written next to the logistic model's in one report."""
+    pred = materialize(sequence_predictions(spark, data_dir))
+    lg = logistic_predictions(spark, data_dir)
+    both = pred.withColumn("model", F.lit("sequence")).unionByName(lg.withColumn("model", F.lit("logistic")))
+    write_report(binary_counts(both, "label_30", "predicted", ["model"]), "engine_classifier_metrics")
+    return pred
 
 
 def engine_binary_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -224,8 +232,11 @@ def engine_rul_regressor(spark: SparkSession, data_dir: str) -> DataFrame:
     model = rul_regressor_model(spark, data_dir, scaler)
     test = smoothed(scaled_test(spark, data_dir, scaler)).filter(F.col("rul").isNotNull())
     pred = model.transform(feature_vector(test, MODEL_FEATURES))
-    return pred.select(KEY, ORDER, "rul", F.col("prediction").alias("predicted"),
-                       (F.col("rul") - F.col("prediction")).alias("residual"))
+    out = materialize(pred.select(KEY, ORDER, "rul", F.col("prediction").alias("predicted"),
+                                  (F.col("rul") - F.col("prediction")).alias("residual")))
+    from fleetlens.operators.evaluate import regression_metrics
+    write_report(regression_metrics(out, "rul", "predicted"), "engine_rul_regressor_metrics")
+    return out
 
 
 def engine_survival_rul(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -157,3 +157,10 @@ class lean_planning:
         else:
             self.spark.conf.set(self.KEY, self.previous)
         return False
+
+
+def write_report(df, name: str) -> str:
+    """Write a small metrics table for a job beside its outputs; returns the folder."""
+    path = new_output_path(df.sparkSession, name)
+    df.coalesce(1).write.mode("error").json(path)
+    return path
