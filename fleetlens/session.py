@@ -101,6 +101,7 @@ def ship_package(spark: SparkSession) -> None:
         return
     pkg_dir = os.path.dirname(os.path.abspath(__file__))
     root = os.path.dirname(pkg_dir)
+    # The archive is built on the driver; Spark distributes it to every executor.
     folder = tempfile.mkdtemp(prefix="fleetlens-py-")
     archive = os.path.join(folder, "fleetlens.zip")
     with zipfile.ZipFile(archive, "w", zipfile.ZIP_DEFLATED) as zf:

@@ -22,6 +22,7 @@ CASES = [
     (fleet.error_type_counts, "error_type_counts"),
     (fleet.time_split_folds, "time_split_folds"),
     (fleet.minority_oversample, "minority_oversample"),
+    (fleet.failure_class_report, "failure_class_report"),
     (churn.churn_frequency_tables, "churn_frequency_tables"),
     (churn.churn_crosstab, "churn_crosstab"),
     (churn.churn_histograms, "churn_histograms"),
