@@ -30,23 +30,33 @@ DAY = 86400
 # --- clean readings -------------------------------------------------------
 
 def latest_reading(df: DataFrame, keys: list, received: str, values: list,
-                   count_name: str = "n_copies") -> DataFrame:
+                   count_name: str = "n_copies", valid=None) -> DataFrame:
     """One row per key: the latest ``received`` wins, then the smallest values (nulls last).
 
     A single aggregation with ``max`` over an ordering struct, so partial
     aggregation collapses repeats before the shuffle and the result does not
-    depend on input order.
+    depend on input order.  With ``valid``, only valid rows can win but every
+    row counts in ``count_name``; keys without a valid row are dropped.
     """
     order = [F.col(received).alias("__r")]
     for i, v in enumerate(values):
         order += [F.col(v).isNotNull().alias(f"__nn{i}"), (-F.col(v)).alias(f"__neg{i}")]
     payload = [F.col(v).alias(v) for v in values] + [F.col(received).alias(received)]
-    best = F.max(F.struct(*order, *payload)).alias("__best")
-    out = df.groupBy(*keys).agg(best, F.count(F.lit(1)).alias(count_name))
+    candidate = F.struct(*order, *payload)
+    best = F.max(candidate if valid is None else F.when(valid, candidate)).alias("__best")
+    out = df.groupBy(*keys).agg(best, F.count(F.lit(1)).alias(count_name)).filter(F.col("__best").isNotNull())
     return out.select(*keys, *[F.col(f"__best.{v}").alias(v) for v in values],
                       F.col(f"__best.{received}").alias(received), count_name)
 
 
+def any_value(values: list):
+    """True when at least one of the columns is not null."""
+    out = F.lit(False)
+    for v in values:
+        out |= F.col(v).isNotNull()
+    return out
+
+
 def split_all_null(df: DataFrame, values: list, reason: str = "all sensors null"):
     """Split rows whose ``values`` are all null into a quarantine frame with a reason."""
     all_null = F.lit(True)

@@ -42,11 +42,12 @@ def normalized_errors(errors: DataFrame) -> DataFrame:
 def clean_readings(telemetry: DataFrame):
     """(clean, quarantine): one reading per (machine, time), latest received wins.
 
-    Rows whose four sensors are all null are quarantined first and never win.
-    ``n_copies`` counts the valid rows collapsed into each output row.
+    Rows whose four sensors are all null are quarantined and never win;
+    ``n_copies`` counts every input row with the pair.
     """
-    good, bad = maintenance.split_all_null(telemetry, SENSORS)
-    clean = maintenance.latest_reading(good, ["machine_id", "reading_time"], "received_at", SENSORS)
+    _good, bad = maintenance.split_all_null(telemetry, SENSORS)
+    clean = maintenance.latest_reading(telemetry, ["machine_id", "reading_time"], "received_at", SENSORS,
+                                       valid=maintenance.any_value(SENSORS))
     return clean.select(*CLEAN_COLUMNS), bad
 
 

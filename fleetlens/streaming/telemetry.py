@@ -52,15 +52,20 @@ def merge_batch(spark: SparkSession, batch: DataFrame, batch_id: int, table: str
     Each row remembers the last batch applied to it, so a replayed batch is not
     counted twice.  Only the reading months the batch touches are rewritten.
     """
-    good, bad = maintenance.split_all_null(batch, SENSORS)
+    _good, bad = maintenance.split_all_null(batch, SENSORS)
     bad.write.mode("overwrite").parquet(batch_folder(quarantine, batch_id))
-    fresh = good.groupBy(*KEYS).agg(F.max(_order_struct()).alias("best"), F.count(F.lit(1)).alias("n_copies")) \
+    # Only valid rows can win, but every row counts; a key seen only in invalid rows
+    # keeps a null winner until a valid row arrives.
+    valid = maintenance.any_value(SENSORS)
+    fresh = batch.groupBy(*KEYS).agg(F.max(F.when(valid, _order_struct())).alias("best"),
+                                     F.count(F.lit(1)).alias("n_copies")) \
         .withColumn("applied", F.lit(batch_id).cast("long"))
     fresh = materialize(fresh.withColumn("reading_month", F.date_format("reading_time", "yyyy-MM")))
     if _path_exists(spark, table):
         months = fresh.select("reading_month").distinct()
         current = spark.read.parquet(table).join(months, "reading_month", "left_semi")
-        current = current.select(*KEYS, _order_struct().alias("best"), "n_copies", "applied", "reading_month")
+        current = current.select(*KEYS, F.when(F.col("received_at").isNotNull(), _order_struct()).alias("best"),
+                                 "n_copies", "applied", "reading_month")
         done = current.filter(F.col("applied") >= batch_id).select(*KEYS)
         fresh = fresh.join(done, KEYS, "left_anti")
         combined = current.unionByName(fresh)
@@ -83,7 +88,7 @@ def run_ingest(spark: SparkSession, source: str, out: str, checkpoint: str) -> N
 
 
 def read_clean(spark: SparkSession, out: str) -> DataFrame:
-    return spark.read.parquet(out + "/clean").select(*fleet.CLEAN_COLUMNS)
+    return spark.read.parquet(out + "/clean").filter(F.col("received_at").isNotNull()).select(*fleet.CLEAN_COLUMNS)
 
 
 # --- live window statistics ----------------------------------------------------------------

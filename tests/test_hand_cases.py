@@ -135,3 +135,16 @@ def test_stand_in_failure_prediction(spark):
     df = spark.createDataFrame([dict(cols, error3_count=2, error2_count=1), dict(cols)])
     got = [r["predicted"] for r in fleet.stand_in_failure_prediction(df).collect()]
     assert got == ["comp2", "none"]
+
+
+def test_all_null_rows_are_quarantined_but_counted(spark):
+    from fleetlens.sources.tables import SCHEMAS
+
+    t0, t1 = ts(1, 0), ts(1, 1)
+    rows = [(t0, 1, None, None, None, None, ts(1, 0, 5)), (t0, 1, 1.0, 2.0, 3.0, 4.0, ts(1, 0, 1)),
+            (t1, 1, None, None, None, None, ts(1, 1, 1)),
+            (t0, 2, 5.0, None, 1.0, 1.0, ts(1, 0, 1)), (t0, 2, 4.0, None, 1.0, 1.0, ts(1, 0, 1))]
+    clean, bad = fleet.clean_readings(spark.createDataFrame(rows, SCHEMAS["telemetry"]))
+    got = {(r["machine_id"], r["reading_time"]): (r["volt"], r["n_copies"]) for r in clean.collect()}
+    assert got == {(1, t0): (1.0, 2), (2, t0): (4.0, 2)}
+    assert bad.count() == 2 and {r["reason"] for r in bad.collect()} == {"all sensors null"}
