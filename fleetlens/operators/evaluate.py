@@ -231,3 +231,22 @@ def warning_lead_time(df: DataFrame, key: str, cycle: str, predicted: str, end:
     g = df.groupBy(key).agg(F.min(F.when(F.col(predicted) == 1, F.col(cycle))).alias("first_alarm_cycle"),
                             F.max(end).alias("end_cycle"))
     return g.withColumn("lead", F.col("end_cycle") - F.col("first_alarm_cycle"))
+
+
+def backtest(folded: DataFrame, fit, actual: str, labels: list, predicted: str = "predicted") -> DataFrame:
+    """Fit on each fold's training rows, predict its test rows and report per fold.
+
+    ``folded`` carries ``fold`` and ``role`` (see ``prepare.backtest_folds``);
+    ``fit(train)`` returns a function ``DataFrame -> DataFrame`` adding
+    ``predicted``.  Output: fold plus the class-report rows of that fold.
+    """
+    out = None
+    folds = sorted(r[0] for r in folded.select("fold").distinct().collect())
+    for k in folds:
+        part = folded.filter(F.col("fold") == k)
+        train, test = part.filter(F.col("role") == "train"), part.filter(F.col("role") == "test")
+        if train.isEmpty() or test.isEmpty():
+            continue
+        rep = class_report(fit(train)(test), actual, predicted, labels).withColumn("fold", F.lit(k))
+        out = rep if out is None else out.unionByName(rep)
+    return out

@@ -214,3 +214,22 @@ def assign_batches(df: DataFrame, order: list, size: int, name: str = "batch") -
     """Fixed-size batches by global position under ``order``."""
     ranked = global_rank(df, order, "position")
     return ranked.withColumn(name, F.floor(F.col("position") / F.lit(size)).cast("long"))
+
+
+def backtest_folds(df: DataFrame, ts: str, cutoffs: list, gap_hours: int = 24) -> DataFrame:
+    """Expanding time folds: each row gets ``(fold, role)`` for every fold it belongs to.
+
+    Fold k trains on ``ts < cutoff_k - gap`` and tests on ``ts >= cutoff_k``.
+    The fold table is a literal array evaluated per row (no join), and rows in
+    a gap simply get no role for that fold.
+    """
+    import datetime as _dt
+
+    entries = []
+    for k, cut in enumerate(cutoffs, start=1):
+        start = cut - _dt.timedelta(hours=gap_hours)
+        entries.append(F.when(F.col(ts) < F.lit(start), F.struct(F.lit(k).alias("fold"), F.lit("train").alias("role"))))
+        entries.append(F.when(F.col(ts) >= F.lit(cut), F.struct(F.lit(k).alias("fold"), F.lit("test").alias("role"))))
+    roles = F.filter(F.array(*entries), lambda e: e.isNotNull())
+    return df.withColumn("__r", F.explode(roles)).withColumn("fold", F.col("__r.fold")).withColumn(
+        "role", F.col("__r.role")).drop("__r")

@@ -369,3 +369,25 @@ def read_examples(spark, path: str, schema: T.StructType):
     """Read example files back to typed columns, verifying every checksum."""
     register(spark)
     return spark.read.format("examples").schema(schema).load(path)
+
+
+def write_tensor_examples(df, path: str, tensor: str, label: str | None = None, keys: list | None = None) -> None:
+    """Tensor records: a nested double array packed as float64 bytes with its shape and label.
+
+    ``tensor`` holds an array of equal-length double arrays (timesteps x
+    features) or a flat array; nulls are written as NaN.
+    """
+    from pyspark.sql import functions as F
+
+    from fleetlens.functions.packing import pack_float64
+
+    col = F.col(tensor)
+    nested = isinstance(df.schema[tensor].dataType.elementType, T.ArrayType)
+    rows = col if nested else F.array(col)
+    cols = [*(keys or []),
+            F.size(rows).cast("long").alias("timestep"),
+            F.size(F.element_at(rows, 1)).cast("long").alias("fshape"),
+            pack_float64(rows).alias("feature_raw")]
+    if label:
+        cols.append(F.col(label).cast("long").alias("label"))
+    write_examples(df.select(*cols), path)

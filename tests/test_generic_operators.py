@@ -61,3 +61,32 @@ def test_as_of_and_fills_keep_keys_apart(spark):
     df = spark.createDataFrame([(1, 1, 1.0), (1, 2, None), (2, 1, None)], "k long, t long, v double")
     filled = {(r["k"], r["t"]): r["v"] for r in timeseries.forward_fill(df, ["k"], "t", ["v"]).collect()}
     assert filled == {(1, 1): 1.0, (1, 2): 1.0, (2, 1): None}
+
+
+def test_backtest_folds_roles(spark):
+    from fleetlens.operators import prepare
+
+    base = dt.datetime(2022, 1, 1)
+    df = spark.createDataFrame([(base + dt.timedelta(hours=h),) for h in range(0, 100, 10)], "t timestamp_ntz")
+    f = prepare.backtest_folds(df, "t", [base + dt.timedelta(hours=50)], gap_hours=24)
+    roles = sorted((r["t"].hour + 24 * (r["t"].day - 1), r["role"]) for r in f.collect())
+    assert roles == [(0, "train"), (10, "train"), (20, "train"), (50, "test"), (60, "test"), (70, "test"),
+                     (80, "test"), (90, "test")]
+
+
+def test_tensor_examples_round_trip(spark):
+    import numpy as np
+    from pyspark.sql import types as T
+
+    from fleetlens.sources import records
+
+    df = spark.createDataFrame([(1, [[1.0, 2.0], [3.0, None]], 7)], "k long, w array<array<double>>, y long")
+    path = new_output_path(spark, "tensors")
+    records.write_tensor_examples(df, path, "w", "y", ["k"])
+    schema = T.StructType([T.StructField("k", T.LongType()), T.StructField("timestep", T.LongType()),
+                           T.StructField("fshape", T.LongType()), T.StructField("feature_raw", T.BinaryType()),
+                           T.StructField("label", T.LongType())])
+    r = records.read_examples(spark, path, schema).first()
+    vals = np.frombuffer(r["feature_raw"], dtype="<f8")
+    assert (r["timestep"], r["fshape"], r["label"]) == (2, 2, 7)
+    assert vals[:3].tolist() == [1.0, 2.0, 3.0] and np.isnan(vals[3])
