@@ -4,12 +4,17 @@ from __future__ import annotations
 
 import pytest
 
-from fleetlens.plans import air, churn, devices, drilling, embeddings, fleet, fleet_models, usage
+from fleetlens.plans import air, churn, devices, drilling, embeddings, engines, fleet, fleet_models, usage
 from fleetlens.plans.sql import load_sql
 
 import oracle
 
 CASES = [
+    (engines.engine_rul_labels, "engine_rul_labels"),
+    (engines.engine_test_rul, "engine_test_rul"),
+    (engines.engine_lookback_windows, "engine_lookback_windows"),
+    (engines.engine_dense_matrix_export, "engine_dense_matrix_export"),
+    (engines.engine_lifetime_distribution, "engine_lifetime_distribution"),
     (fleet.telemetry_ingest, "clean_telemetry"),
     (fleet.telemetry_hourly_grid, "telemetry_hourly_grid"),
     (fleet.failure_feature_table, "failure_features"),
