@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) stating what several jobs return.
+"""Expected-result SQL (DuckDB dialect) stating what several jobs return.
 
 Each ``<name>.sql`` file computes one job's result over views named like the
 tables.  ``{{other}}`` inside a file is replaced by the body of ``other.sql``

@@ -1,4 +1,4 @@
-"""Each job against its reference SQL (DuckDB over the same Parquet files)."""
+"""Each job against its expected-result SQL (DuckDB over the same Parquet files)."""
 
 from __future__ import annotations
 
@@ -54,7 +54,7 @@ CASES = [
 
 
 @pytest.mark.parametrize("job,sql", CASES, ids=[c[1] for c in CASES])
-def test_matches_reference_sql(spark, sf001, job, sql):
+def test_matches_expected_sql(spark, sf001, job, sql):
     ok, msg = oracle.compare(job(spark, sf001), load_sql(sql), sf001)
     assert ok, msg
 
@@ -66,7 +66,7 @@ ODD_CASES = [c for c in CASES if c[1] in {
 
 
 @pytest.mark.parametrize("job,sql", ODD_CASES, ids=[c[1] for c in ODD_CASES])
-def test_matches_reference_sql_on_odd_rows(spark, odd_dir, job, sql):
+def test_matches_expected_sql_on_odd_rows(spark, odd_dir, job, sql):
     ok, msg = oracle.compare(job(spark, odd_dir), load_sql(sql), odd_dir)
     assert ok, msg
 
