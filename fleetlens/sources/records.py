@@ -310,11 +310,15 @@ class ExampleReader(DataSourceReader):
 
 
 class _Written(WriterCommitMessage):
-    def __init__(self, path: str, rows: int):
-        self.path, self.rows = path, rows
+    def __init__(self, temp: str, final: str, rows: int):
+        self.temp, self.final, self.rows = temp, final, rows
 
 
 class ExampleWriter(DataSourceWriter):
+    """Each task writes an attempt-unique hidden file; the job commit renames the files of
+    successful tasks to their final ``.tfrecord`` names and abort removes them, so a
+    retried or speculative task never leaves a partial file that readers would see."""
+
     def __init__(self, path: str, schema: T.StructType):
         self.path, self.schema = path, schema
 
@@ -325,13 +329,24 @@ class ExampleWriter(DataSourceWriter):
         os.makedirs(root, exist_ok=True)
         ctx = TaskContext.get()
         pid = ctx.partitionId() if ctx else 0
-        target = os.path.join(root, f"part-{pid:05d}-{uuid.uuid4().hex}.tfrecord")
+        name = f"part-{pid:05d}-{uuid.uuid4().hex}"
+        temp = os.path.join(root, f".{name}.inprogress")
         n = 0
-        with open(target, "wb") as fh:
+        with open(temp, "wb") as fh:
             for row in iterator:
                 fh.write(frame(encode_example(row_to_features(row.asDict(), self.schema))))
                 n += 1
-        return _Written(target, n)
+        return _Written(temp, os.path.join(root, f"{name}.tfrecord"), n)
+
+    def commit(self, messages):
+        for m in messages:
+            if m is not None:
+                os.replace(m.temp, m.final)
+
+    def abort(self, messages):
+        for m in messages:
+            if m is not None and os.path.exists(m.temp):
+                os.remove(m.temp)
 
 
 class ExampleDataSource(DataSource):
