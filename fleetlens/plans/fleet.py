@@ -270,3 +270,35 @@ def failure_class_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per-class, macro, micro, kappa and baseline metrics of the stand-in predictions."""
     f = stand_in_failure_prediction(build_failure_features(spark, data_dir))
     return class_report(f, "failure", "predicted", FAILURE_CLASSES)
+
+
+def telemetry_quality_report(spark: SparkSession, data_dir: str, late_hours: float = 1.0) -> DataFrame:
+    """Per machine: span, coverage and gaps of its readings, exact repeats, re-sent readings,
+    late arrivals and missing sensor values; the numbers behind ingestion monitoring.
+
+    Two aggregation levels: per ``(machine, time)`` pair first (bounded groups:
+    the copies of one reading), then per machine, so a machine that sends many
+    readings an hour spreads over many groups before its single final row.
+    """
+    t = load_telemetry(spark, data_dir)
+    delay = (F.col("received_at") - F.col("reading_time")).cast("decimal(20,6)").cast("double") / 3600.0
+    nulls = sum(F.col(s).isNull().cast("long") for s in SENSORS)
+    per_pair = t.groupBy("machine_id", "reading_time").agg(
+        F.count(F.lit(1)).alias("rows"),
+        F.size(F.collect_set(F.struct(*SENSORS, "received_at"))).alias("distinct_rows"),
+        F.size(F.collect_set(F.struct(*SENSORS))).alias("distinct_values"),
+        F.count_if(delay > late_hours).alias("late_rows"), F.max(delay).alias("max_delay"),
+        F.sum(nulls).alias("missing_values"))
+    hour = F.floor(epoch_seconds("reading_time") / F.lit(3600))
+    g = per_pair.groupBy("machine_id").agg(
+        F.min("reading_time").alias("first_reading"), F.max("reading_time").alias("last_reading"),
+        F.sum("rows").alias("rows"), F.count(F.lit(1)).alias("distinct_times"),
+        F.sum(F.col("rows") - F.col("distinct_rows")).alias("exact_repeats"),
+        F.count_if(F.col("distinct_values") > 1).alias("resent_times"),
+        F.sum("late_rows").alias("late_rows"), F.max("max_delay").alias("max_delay_hours"),
+        F.sum("missing_values").alias("missing_values"),
+        F.countDistinct(hour).alias("hours_covered"), F.min(hour).alias("__h0"), F.max(hour).alias("__h1"))
+    span = (F.col("__h1") - F.col("__h0") + 1).cast("long")
+    return g.select("machine_id", "first_reading", "last_reading", "rows", "distinct_times", "exact_repeats",
+                    "resent_times", "late_rows", "max_delay_hours", "missing_values", "hours_covered",
+                    (span - F.col("hours_covered")).alias("missing_hours"))

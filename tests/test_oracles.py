@@ -28,6 +28,7 @@ CASES = [
     (fleet.time_split_folds, "time_split_folds"),
     (fleet.minority_oversample, "minority_oversample"),
     (fleet.failure_class_report, "failure_class_report"),
+    (fleet.telemetry_quality_report, "telemetry_quality_report"),
     (churn.churn_frequency_tables, "churn_frequency_tables"),
     (churn.churn_crosstab, "churn_crosstab"),
     (churn.churn_histograms, "churn_histograms"),
@@ -60,7 +61,7 @@ def test_matches_expected_sql(spark, sf001, job, sql):
 
 
 ODD_CASES = [c for c in CASES if c[1] in {
-    "clean_telemetry", "failure_features", "hours_to_failure", "pewma_scores", "sensor_profile",
+    "clean_telemetry", "failure_features", "telemetry_quality_report", "hours_to_failure", "pewma_scores", "sensor_profile",
     "error_type_counts", "churn_histograms", "churn_crosstab", "usage_profile", "air_quality_clean",
     "air_box_stats", "air_pair_density", "device_message_triage", "geotagged_detections", "embedding_top_class"}]
 
