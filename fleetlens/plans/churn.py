@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from fleetlens.operators import evaluate, prepare, profile
-from fleetlens.session import materialize, new_output_path
+from fleetlens.session import materialize, model_path, new_output_path, saved_model
 from fleetlens.sources.files import libsvm_line, write_training_csv
 from fleetlens.sources.tables import read_table
 
@@ -151,15 +151,17 @@ def churn_model_cost(spark: SparkSession, data_dir: str) -> DataFrame:
     model, rows, _ = churn_model(spark, data_dir)
     base = new_output_path(spark, "churn_model")
     write_training_csv(rows.select("split", "label", "features"), base + "/training")
-    model.save(base + "/model")
-    scored = PipelineModel.load(base + "/model").transform(rows.filter(F.col("split") == "test"))
+    path = model_path(spark, "churn_boosted", data_dir)
+    model.write().overwrite().save(path)
+    scored = PipelineModel.load(path).transform(rows.filter(F.col("split") == "test"))
     scored = scored.withColumn("score", vector_to_array("probability")[1])
     return evaluate.cost_curve(scored, "label", "score")
 
 
 def churn_feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Features of the boosted churn model ranked by importance, descending."""
-    model, _, names = churn_model(spark, data_dir)
+    """Features of the saved boosted churn model ranked by importance, descending."""
+    _, names = encoded(spark, data_dir)
+    model = saved_model(spark, model_path(spark, "churn_boosted", data_dir), lambda: churn_model(spark, data_dir)[0])
     imp = model.stages[-1].featureImportances.toArray().tolist()
     total = sum(imp) or 1.0
     df = spark.createDataFrame([(n, float(v) / total) for n, v in zip(names, imp)], "feature string, importance double")

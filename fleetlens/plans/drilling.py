@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetlens.operators import evaluate, prepare
-from fleetlens.session import materialize, new_output_path, write_report
+from fleetlens.session import materialize, model_path, new_output_path, saved_model, write_report
 from fleetlens.sources.tables import read_table
 
 KEY = "run_id"
@@ -60,14 +60,22 @@ def labelled_runs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def train_anomaly_model(spark: SparkSession, data_dir: str):
-    """Fit on the training split and save the bundle; returns (bundle path, split rows)."""
+    """Fit on the training split and save the bundle at its stable location; returns (path, split rows)."""
     data = materialize(labelled_runs(spark, data_dir))
     model = anomaly_pipeline().fit(data.filter(F.col("split") == "train"))
-    path = new_output_path(spark, "drilling_anomaly_model")
-    model.save(path)
+    path = model_path(spark, "drilling_anomaly", data_dir)
+    model.write().overwrite().save(path)
     return path, data
 
 
+def anomaly_bundle(spark: SparkSession, data_dir: str) -> str:
+    """Path of the saved anomaly bundle, training it first if there is none."""
+    path = model_path(spark, "drilling_anomaly", data_dir)
+    saved_model(spark, path, lambda: anomaly_pipeline().fit(
+        materialize(labelled_runs(spark, data_dir)).filter(F.col("split") == "train")))
+    return path
+
+
 def drilling_anomaly_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     """Dense anomaly network: trained, saved, reloaded and used to score the held-out runs."""
     path, data = train_anomaly_model(spark, data_dir)
