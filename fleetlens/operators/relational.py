@@ -84,10 +84,14 @@ def time_slice(df: DataFrame, ts: str, start=None, end=None, closed: str = "neit
 
 
 def drop_missing(df: DataFrame, subset: list | None = None) -> DataFrame:
-    return df.na.drop(how="any", subset=subset)
+    """Drop rows with a null in any of ``subset`` (default: every column); names are quoted."""
+    return df.na.drop(how="any", subset=[q(c) for c in (subset or df.columns)])
 
 
 def fill_missing(df: DataFrame, values) -> DataFrame:
+    """Fill nulls with a constant, or per column from ``{name: value}`` (names are quoted)."""
+    if isinstance(values, dict):
+        return df.na.fill({q(c): v for c, v in values.items()})
     return df.na.fill(values)
 
 
