@@ -107,3 +107,31 @@ def test_column_functions(spark):
         C.round_time("t").alias("rt"), C.floor_time("t", 3600).alias("ft"),
         C.elapsed(F.lit(dt.datetime(2022, 1, 1)).cast("timestamp_ntz"), "t", "hours", truncate=True).alias("e")).first()
     assert q["rt"] == dt.datetime(2022, 1, 1, 11) and q["ft"] == dt.datetime(2022, 1, 1, 10) and q["e"] == 10
+
+
+def test_bracketed_quantiles_equal_exact(spark):
+    import random
+
+    rnd = random.Random(4)
+    rows = [(("a" if i % 3 else "b"), rnd.choice([None, rnd.gauss(0, 5), float(rnd.randint(0, 9))])) for i in range(3000)]
+    df = spark.createDataFrame(rows, "g string, v double")
+    exact = {(r["g"], r["q"]): r["quantile"] for r in profile.exact_quantiles(df, "g", "v", [0.1, 0.25, 0.5, 0.9]).collect()}
+    brk = {(r["g"], r["q"]): r["quantile"] for r in profile.exact_quantiles(
+        df, "g", "v", [0.1, 0.25, 0.5, 0.9], small_limit=0, accuracy=200).collect()}
+    assert exact.keys() == brk.keys()
+    for k in exact:
+        assert brk[k] == pytest.approx(exact[k], rel=1e-12, abs=1e-12)
+
+
+def test_concordance_matches_pair_count(spark):
+    from fleetlens.operators.evaluate import concordance
+
+    rows = [(1.0, 2.0, True), (2.0, 1.0, True), (3.0, 3.5, False), (4.0, 3.5, True), (5.0, 6.0, True)]
+    df = spark.createDataFrame(rows, "t double, p double, o boolean")
+    conc = comp = 0.0
+    for ti, pi, oi in rows:
+        for tj, pj, _ in rows:
+            if oi and ti < tj:
+                comp += 1
+                conc += 1.0 if pi < pj else (0.5 if pi == pj else 0.0)
+    assert concordance(df, "t", "p", "o") == pytest.approx(conc / comp)
