@@ -30,13 +30,14 @@ DAY = 86400
 # --- clean readings -------------------------------------------------------
 
 def latest_reading(df: DataFrame, keys: list, received: str, values: list,
-                   count_name: str = "n_copies", valid=None) -> DataFrame:
+                   count_name: str = "n_copies", valid=None, keep_empty: bool = False) -> DataFrame:
     """One row per key: the latest ``received`` wins, then the smallest values (nulls last).
 
     A single aggregation with ``max`` over an ordering struct, so partial
     aggregation collapses repeats before the shuffle and the result does not
     depend on input order.  With ``valid``, only valid rows can win but every
-    row counts in ``count_name``; keys without a valid row are dropped.
+    row counts in ``count_name``; keys without a valid row are dropped unless
+    ``keep_empty`` (their values are then null).
     """
     order = [F.col(received).alias("__r")]
     for i, v in enumerate(values):
@@ -44,7 +45,9 @@ def latest_reading(df: DataFrame, keys: list, received: str, values: list,
     payload = [F.col(v).alias(v) for v in values] + [F.col(received).alias(received)]
     candidate = F.struct(*order, *payload)
     best = F.max(candidate if valid is None else F.when(valid, candidate)).alias("__best")
-    out = df.groupBy(*keys).agg(best, F.count(F.lit(1)).alias(count_name)).filter(F.col("__best").isNotNull())
+    out = df.groupBy(*keys).agg(best, F.count(F.lit(1)).alias(count_name))
+    if not keep_empty:
+        out = out.filter(F.col("__best").isNotNull())
     return out.select(*keys, *[F.col(f"__best.{v}").alias(v) for v in values],
                       F.col(f"__best.{received}").alias(received), count_name)
 

@@ -150,10 +150,20 @@ def failure_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
     return intervals_for(read_table(spark, data_dir, "telemetry"), read_table(spark, data_dir, "failure_log"))
 
 
+def reading_pairs(telemetry: DataFrame) -> DataFrame:
+    """One row per (machine, time) with the winning reading (null values when every copy was
+    all-null) and the copy count: the single aggregation that clean readings and
+    observation bounds both start from."""
+    return maintenance.latest_reading(telemetry, ["machine_id", "reading_time"], "received_at", SENSORS,
+                                      valid=maintenance.any_value(SENSORS), keep_empty=True)
+
+
 def hours_to_failure_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    telemetry = load_telemetry(spark, data_dir)
-    clean, _ = clean_readings(telemetry)
-    iv = intervals_for(telemetry, read_table(spark, data_dir, "failure_log"))
+    # Clean readings and observation bounds come from the same per-pair aggregate, so
+    # the raw readings are scanned and shuffled once (the exchange is reused).
+    pairs = reading_pairs(load_telemetry(spark, data_dir))
+    clean = pairs.filter(F.col("received_at").isNotNull()).select(*CLEAN_COLUMNS)
+    iv = intervals_for(pairs, read_table(spark, data_dir, "failure_log"))
     out = maintenance.time_to_next_boundary(clean, iv, KEYS, "reading_time")
     return out.select("machine_id", "reading_time", *SENSORS, "hours_to_failure", "censored")
 
