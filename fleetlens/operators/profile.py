@@ -254,16 +254,15 @@ def box_stats(df: DataFrame, cols: list, small_limit: int = 5_000_000) -> DataFr
     j = long.join(F.broadcast(stats), "column")
     lo_f = F.col("q1") - 1.5 * F.col("iqr")
     hi_f = F.col("q3") + 1.5 * F.col("iqr")
+    # Values outside the whiskers are exactly the values outside the fences (each whisker is
+    # the most extreme value inside its fence), so one aggregation gives both.
     agg = j.groupBy("column", "q1", "median", "q3", "iqr").agg(
         F.count(F.lit(1)).alias("n"),
         F.min(F.when(F.col("value") >= lo_f, F.col("value"))).alias("lower_whisker"),
         F.max(F.when(F.col("value") <= hi_f, F.col("value"))).alias("upper_whisker"),
+        F.count_if((F.col("value") < lo_f) | (F.col("value") > hi_f)).alias("n_outliers"),
     )
-    j2 = long.join(F.broadcast(agg.select("column", "lower_whisker", "upper_whisker")), "column")
-    outl = j2.groupBy("column").agg(F.count_if(
-        (F.col("value") < F.col("lower_whisker")) | (F.col("value") > F.col("upper_whisker"))).alias("n_outliers"))
-    return agg.join(outl, "column").select(
-        "column", "n", "q1", "median", "q3", "iqr", "lower_whisker", "upper_whisker", "n_outliers")
+    return agg.select("column", "n", "q1", "median", "q3", "iqr", "lower_whisker", "upper_whisker", "n_outliers")
 
 
 def pair_density(df: DataFrame, cols: list, bins: int = 10) -> DataFrame:
