@@ -21,8 +21,16 @@ def _c(col) -> Column:
     return F.col(col) if isinstance(col, str) else col
 
 
+def ntz_lit(value) -> Column:
+    """A literal; datetimes become ``timestamp_ntz`` built from text, so no time zone
+    (of the Python process or of the session) can shift them."""
+    if isinstance(value, _dt.datetime):
+        return F.lit(value.replace(tzinfo=None).isoformat(sep=" ")).cast("timestamp_ntz")
+    return F.lit(value)
+
+
 def epoch_lit() -> Column:
-    return F.lit(EPOCH).cast("timestamp_ntz")
+    return ntz_lit(EPOCH)
 
 
 def epoch_seconds(col) -> Column:

@@ -19,7 +19,7 @@ from pyspark.ml.util import DefaultParamsReadable, DefaultParamsWritable
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from fleetlens.functions.columns import minmax
+from fleetlens.functions.columns import minmax, ntz_lit
 from fleetlens.operators.relational import q
 
 
@@ -228,8 +228,8 @@ def backtest_folds(df: DataFrame, ts: str, cutoffs: list, gap_hours: int = 24) -
     entries = []
     for k, cut in enumerate(cutoffs, start=1):
         start = cut - _dt.timedelta(hours=gap_hours)
-        entries.append(F.when(F.col(ts) < F.lit(start), F.struct(F.lit(k).alias("fold"), F.lit("train").alias("role"))))
-        entries.append(F.when(F.col(ts) >= F.lit(cut), F.struct(F.lit(k).alias("fold"), F.lit("test").alias("role"))))
+        entries.append(F.when(F.col(ts) < ntz_lit(start), F.struct(F.lit(k).alias("fold"), F.lit("train").alias("role"))))
+        entries.append(F.when(F.col(ts) >= ntz_lit(cut), F.struct(F.lit(k).alias("fold"), F.lit("test").alias("role"))))
     roles = F.filter(F.array(*entries), lambda e: e.isNotNull())
     return df.withColumn("__r", F.explode(roles)).withColumn("fold", F.col("__r.fold")).withColumn(
         "role", F.col("__r.role")).drop("__r")

@@ -75,10 +75,14 @@ def time_slice(df: DataFrame, ts: str, start=None, end=None, closed: str = "neit
     """Keep ``start < ts < end``; ``closed`` of left/right/both makes a bound inclusive."""
     cond = F.lit(True)
     if start is not None:
-        s = F.lit(start)
+        from fleetlens.functions.columns import ntz_lit
+
+        s = ntz_lit(start)
         cond &= (F.col(ts) >= s) if closed in ("left", "both") else (F.col(ts) > s)
     if end is not None:
-        e = F.lit(end)
+        from fleetlens.functions.columns import ntz_lit
+
+        e = ntz_lit(end)
         cond &= (F.col(ts) <= e) if closed in ("right", "both") else (F.col(ts) < e)
     return df.filter(cond)
 

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from fleetlens.functions.columns import epoch_seconds, from_epoch_seconds
+from fleetlens.functions.columns import epoch_seconds, from_epoch_seconds, ntz_lit
 from fleetlens.operators import anomaly, maintenance, profile, timeseries
 from fleetlens.operators.evaluate import class_report
 from fleetlens.session import lean_planning, materialize, new_output_path
@@ -235,9 +235,9 @@ def split_by_time(df: DataFrame, ts: str, ranges: list) -> DataFrame:
     for name, lo, hi in ranges:
         cond = F.lit(True)
         if lo is not None:
-            cond &= F.col(ts) >= F.lit(lo)
+            cond &= F.col(ts) >= ntz_lit(lo)
         if hi is not None:
-            cond &= F.col(ts) < F.lit(hi)
+            cond &= F.col(ts) < ntz_lit(hi)
         expr = F.when(cond, F.lit(name)) if expr is None else expr.when(cond, F.lit(name))
     return df.withColumn("split", expr).filter(F.col("split").isNotNull())
 
