@@ -75,3 +75,14 @@ def test_matches_expected_sql_on_odd_rows(spark, odd_dir, job, sql):
 def test_feature_upsert_equals_full_build(spark, sf001):
     ok, msg = oracle.compare(fleet_models.failure_feature_upsert(spark, sf001), load_sql("failure_features"), sf001)
     assert ok, msg
+
+
+def test_results_do_not_depend_on_the_session_time_zone(spark, sf001):
+    previous = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "Asia/Tokyo")
+    try:
+        for job, sql in [(fleet.time_split_folds, "time_split_folds"), (fleet.hours_to_failure, "hours_to_failure")]:
+            ok, msg = oracle.compare(job(spark, sf001), load_sql(sql), sf001)
+            assert ok, msg
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", previous)
