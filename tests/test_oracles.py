@@ -34,6 +34,7 @@ CASES = [
     (churn.churn_histograms, "churn_histograms"),
     (churn.churn_correlation_matrix, "churn_correlation_matrix"),
     (churn.churn_cost_curve, "churn_cost_curve"),
+    (churn.churn_drop_correlated, "churn_drop_correlated"),
     (usage.usage_profile, "usage_profile"),
     (usage.assign_usage_segments, "assign_usage_segments"),
     (usage.usage_segment_transitions, "usage_segment_transitions"),
