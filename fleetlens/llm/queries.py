@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetlens.llm import simhash
+from fleetlens.llm import line_dedup, mixing, simhash
 from fleetlens.sources.tables import read_table
 
 
@@ -13,3 +13,17 @@ def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document with its similarity fingerprint and the smallest id of its near-duplicate group."""
     groups = simhash.simhash_groups(read_table(spark, data_dir, "documents"), shingle=4)
     return groups.select("doc_id", F.lpad(F.lower(F.hex("fp")), 16, "0").alias("fingerprint"), "component_id")
+
+
+def shared_line_removal(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document after lines that five or more documents share are left to one of them."""
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    return line_dedup.drop_shared_lines(docs, min_docs=5, min_chars=40).select(
+        "doc_id", "n_lines", "n_dropped", F.sha2("text", 256).alias("kept_sha256"))
+
+
+def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many words of every document a mix takes that gives sources the weights 1, 2, 3 in turn."""
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "source", "text")
+    return mixing.plan_mix(docs, weights=(1, 2, 3), max_repeats=3).select(
+        "doc_id", "size", "source_size", "target", "taken")
