@@ -86,7 +86,7 @@ def plan_mix(docs: DataFrame, weights: tuple = WEIGHTS, max_repeats: int = MAX_R
         "__source": F.when(F.col(source_col).isNull(), "b").otherwise(F.concat(F.lit("a"), F.col(source_col))),
         "__part": F.shiftright(draw, 56).cast("int"), "__block": F.shiftright(draw, 48).cast("int")})
     keys = ["__source", "__part", "__block"]
-    blocks = store(docs.groupBy(*keys).agg(F.sum("size").alias("words")).where("words > 0"))
+    blocks = store(docs.groupBy(*keys).agg(F.sum("size").alias("words")))
     parts = store(blocks.groupBy("__source", "__part").agg(F.sum("words").alias("part_words")))
     sources = source_targets(parts.groupBy(F.col("__source").alias("source_key")).agg(
         F.sum("part_words").alias("source_size")), weights, max_repeats).withColumnRenamed("source_key", "__source")

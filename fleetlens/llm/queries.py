@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetlens.llm import line_dedup, mixing, simhash
+from fleetlens.llm import html_text, language, line_dedup, mixing, secrets, simhash
 from fleetlens.sources.tables import read_table
 
 
@@ -27,3 +27,35 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = read_table(spark, data_dir, "documents").select("doc_id", "source", "text")
     return mixing.plan_mix(docs, weights=(1, 2, 3), max_repeats=3).select(
         "doc_id", "size", "source_size", "target", "taken")
+
+
+def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Credentials in every document: how many of each kind, where, and a digest of the labelled ones."""
+    found = secrets.find_secrets(read_table(spark, data_dir, "documents"))
+    named = F.filter("secrets", lambda s: s["kind"] != "opaque")
+
+    def count(kind: str):
+        return F.size(F.filter("secrets", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+
+    return found.select("doc_id", count("assign"), count("access"), count("hex"),
+                        F.sha2(secrets.span_list(named), 256).alias("base_sha256"),
+                        secrets.span_list(F.col("secrets")).alias("spans"))
+
+
+def page_main_text(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The article text of every web page."""
+    texts = html_text.extract_main_text(read_table(spark, data_dir, "pages"))
+    return texts.withColumn("n_chars", F.length("text").cast("long"))
+
+
+def held_out(folds: int, fold: int):
+    """Whether a document's id falls into the fold that no model learns from."""
+    return F.crc32(F.col("doc_id").cast("string")) % folds == fold
+
+
+def document_language(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The language of every document by profiles learned from three quarters of the corpus."""
+    docs = read_table(spark, data_dir, "documents")
+    profiles = language.learn_profiles(docs.where(~held_out(4, 2)))
+    found = language.identify(docs, profiles)
+    return found.select("doc_id", held_out(4, 2).alias("held_out"), "lang_pred", "score")
