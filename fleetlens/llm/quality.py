@@ -47,7 +47,10 @@ def features(docs: DataFrame, metadata: Sequence[str] = (), id_col: str = "doc_i
         F.split(F.lower(text), r"[\s|]+", -1), lambda w: w != "").alias("words"), *extra, *[F.col(m).cast("double").alias(f"meta_{m}") for m in metadata])
     meta = [F.signum(f"meta_{m}") * F.log1p(F.abs(F.when(F.isnan(f"meta_{m}"), 0).otherwise(F.coalesce(f"meta_{m}", F.lit(0.0)))))
             for m in metadata]
-    return base.select("doc_id", "words", *extra, *[c.cast("double").alias(k) for k, c in _statistics(F.col("text"), F.col("words")).items()],
+    # Words after their first occurrence are one common term, so a text that repeats itself shows as such.
+    distinct = F.array_distinct("words")
+    terms = F.concat(distinct, F.array_repeat(F.lit(""), F.size("words") - F.size(distinct)))
+    return base.select("doc_id", terms.alias("words"), *extra, *[c.cast("double").alias(k) for k, c in _statistics(F.col("text"), F.col("words")).items()],
                        *[m.alias(f"meta_{k}") for m, k in zip(meta, metadata)])
 
 

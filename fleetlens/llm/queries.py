@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetlens.llm import html_text, language, line_dedup, mixing, quality, secrets, simhash, toxicity
+from fleetlens.llm import html_text, language, line_dedup, mixing, quality, secrets, simhash, toxicity, vector_dedup
 from fleetlens.sources.tables import read_table
 
 
@@ -79,3 +79,9 @@ def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     model = quality.fit_quality(_labelled(spark, data_dir, "quality").where(~held_out(3, 1)), metadata=["n_chars"])
     scored = quality.score_quality(read_table(spark, data_dir, "documents"), model, metadata=["n_chars"])
     return scored.select("doc_id", held_out(3, 1).alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
+
+
+def near_duplicate_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every embedding with its number of near duplicates and the smallest id of its group."""
+    found = vector_dedup.similar_vectors(read_table(spark, data_dir, "embeddings"), threshold=0.95)
+    return found.withColumn("kept", F.col("vec_id") == F.col("component_id"))
