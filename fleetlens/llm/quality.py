@@ -82,3 +82,10 @@ def score_quality(docs: DataFrame, model: PipelineModel, metadata: Sequence[str]
     """
     scored = model.transform(features(docs, metadata, id_col, text_col))
     return scored.select("doc_id", vector_to_array("probability")[1].alias("score"))
+
+
+def keep_good(docs: DataFrame, model: PipelineModel, min_score: float = 0.5, metadata: Sequence[str] = (),
+              id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """The rows of ``docs`` that score at least ``min_score``, with all their columns; nothing is shuffled."""
+    rows = features(docs.withColumn("__row", F.struct("*")), metadata, id_col, text_col, ["__row"])
+    return model.transform(rows).where(vector_to_array("probability")[1] >= min_score).select("__row.*")

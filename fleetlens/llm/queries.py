@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetlens.llm import html_text, language, line_dedup, mixing, quality, secrets, simhash, toxicity, vector_dedup
+from fleetlens.llm import (decontaminate, html_text, language, line_dedup, mixing, quality, secrets, simhash, toxicity,
+                           vector_dedup)
 from fleetlens.sources.tables import read_table
 
 
@@ -85,3 +86,8 @@ def near_duplicate_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every embedding with its number of near duplicates and the smallest id of its group."""
     found = vector_dedup.similar_vectors(read_table(spark, data_dir, "embeddings"), threshold=0.95)
     return found.withColumn("kept", F.col("vec_id") == F.col("component_id"))
+
+
+def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document that holds a benchmark item, with the item."""
+    return decontaminate.find_benchmark_items(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark"))
