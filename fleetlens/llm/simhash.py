@@ -64,44 +64,79 @@ def _signed(x: int) -> int:
     return x - (1 << 64) if x >> 63 else x
 
 
+def _read_lists(index: DataFrame) -> DataFrame:
+    """Links ``(a, b)`` within short posting lists and the members ``(a, null)`` of long ones.
+
+    ``index`` has its lists whole and in order.  They are read as a stream: at most ``SMALL_LIST``
+    fingerprints of a list are held back, the rest of a longer one passes through.
+    """
+
+    def pairs(keys: np.ndarray, fps: np.ndarray) -> np.ndarray:
+        lone = np.ones(len(keys) + 1, bool)
+        lone[1:-1] = keys[1:] != keys[:-1]
+        shared = ~(lone[:-1] & lone[1:])
+        keys, fps = keys[shared], fps[shared]
+        found = [np.empty((0, 2), np.int64)]
+        for step in range(1, SMALL_LIST):
+            at = np.flatnonzero(keys[step:] == keys[:-step])
+            if not len(at):
+                break
+            a, b = fps[at], fps[at + step]
+            near = np.bitwise_count((a ^ b).view(np.uint64)) <= MAX_BITS
+            found.append(np.stack([np.minimum(a, b)[near], np.maximum(a, b)[near]], axis=1))
+        return np.unique(np.concatenate(found), axis=0)
+
+    def out(linked: np.ndarray, crowded: np.ndarray) -> pa.RecordBatch:
+        members = np.unique(crowded)
+        return pa.RecordBatch.from_arrays([pa.array(np.concatenate([linked[:, 0], members])),
+                                           pa.concat_arrays([pa.array(linked[:, 1]), pa.nulls(len(members), pa.int64())])], ["a", "b"])
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        keys, fps, crowded_key = np.empty(0, np.int64), np.empty(0, np.int64), None
+        for batch in batches:
+            keys = np.concatenate([keys, batch.column(0).to_numpy()])
+            fps = np.concatenate([fps, batch.column(1).to_numpy()])
+            if not len(keys):
+                continue
+            starts = np.flatnonzero(np.diff(keys, prepend=keys[0] - 1))
+            sizes = np.diff(starts, append=len(keys))
+            long = sizes > SMALL_LIST
+            if crowded_key is not None and keys[0] == crowded_key:
+                long[0] = True
+            crowded_key = keys[-1] if long[-1] else None
+            crowded = np.repeat(long, sizes)
+            last = np.zeros(len(keys), bool)
+            last[starts[-1]:] = not long[-1]
+            yield out(pairs(keys[~crowded & ~last], fps[~crowded & ~last]), fps[crowded])
+            keys, fps = keys[last], fps[last]
+        yield out(pairs(keys, fps), fps[:0])
+
+    return index.mapInArrow(run, "a long, b long")
+
+
 def similar_fingerprints(fps: DataFrame) -> DataFrame:
     """Links ``(a, b)`` that join all distinct fingerprints ``fp`` at up to four differing bits.
 
     The index has one posting list for each choice of four byte positions and their values, so a
-    pair is met only if it reaches the guaranteed number of equal positional bytes; each pair of a
-    short list is verified once, in the first list it shares.  Large groups of near copies make
-    long lists.  Their members are linked through midpoints instead: two fingerprints differ in at
-    most four bits exactly if some value differs from each in at most two.  At most 2,081
-    fingerprints surround a value, so no list is unbounded and nothing grows with the square of a
-    group's size.  Of these, links from each to the smallest are returned, which connect the same
-    documents.
+    pair is met only if it reaches the guaranteed number of equal positional bytes, and then its
+    bits are compared.  Large groups of near copies make long lists.  Their members are linked
+    through midpoints instead: two fingerprints differ in at most four bits exactly if some value
+    differs from each in at most two.  At most 2,081 fingerprints surround a value, so no group is
+    unbounded and nothing grows with the square of a group's size.  Of these, links from each to
+    the smallest are returned, which connect the same documents.
     """
-    entries = []
-    for chosen in combinations(range(BYTES), BYTES - MAX_BITS):
-        mask = sum(0xFF << 8 * p for p in chosen)
-        skipped = sum(1 << p for p in range(max(chosen)) if p not in chosen)
-        entries.append(F.struct(F.xxhash64(F.lit(skipped), F.lit(sum(1 << p for p in chosen)),
-                                           F.col("fp").bitwiseAND(F.lit(_signed(mask)))).alias("key"),
-                                F.lit(skipped).cast("short").alias("skipped")))
-    index = fps.select("fp", F.inline(F.array(*entries)))
-    lists = store(index.groupBy("key").agg(F.count("*").alias("n")).where("n > 1"))
-
-    short = index.join(lists.where(F.col("n") <= SMALL_LIST).select("key"), "key")
-    left, right = short.withColumnRenamed("fp", "a"), short.select("key", F.col("fp").alias("b"))
-    differing = F.col("a").bitwiseXOR(F.col("b"))
-    equal = sum((F.when(differing.bitwiseAND(F.lit(_signed(0xFF << 8 * p))) == 0, 1 << p).otherwise(0)
-                 for p in range(BYTES)), F.lit(0))
-    pairs = left.join(right, "key").where(
-        (F.col("a") < F.col("b")) & (F.bit_count(differing) <= MAX_BITS)
-        & (equal.bitwiseAND(F.col("skipped").cast("int")) == 0)).select("a", "b")
-
-    crowded = store(index.join(lists.where(F.col("n") > SMALL_LIST).select("key"), "key").select("fp").distinct())
+    ship_package(fps.sparkSession)
+    keys = [F.xxhash64(F.lit(i), F.col("fp").bitwiseAND(F.lit(_signed(sum(0xFF << 8 * p for p in chosen)))))
+            for i, chosen in enumerate(combinations(range(BYTES), BYTES - MAX_BITS))]
+    index = fps.select(F.explode(F.array(*keys)).alias("key"), "fp").repartition("key").sortWithinPartitions("key")
+    found = store(_read_lists(index))
+    crowded = found.where("b is null").select(F.col("a").alias("fp")).distinct()
     flips = [0, *(1 << i for i in range(64)), *((1 << i) | (1 << j) for i, j in combinations(range(64), 2))]
     around = (crowded.select("fp", F.explode(F.lit([_signed(x) for x in flips])).alias("flip"))
               .groupBy(F.col("fp").bitwiseXOR(F.col("flip")).alias("midpoint"))
               .agg(F.collect_list("fp").alias("near")).where(F.size("near") > 1)
-              .select(F.array_min("near").alias("a"), F.explode("near").alias("b")).where("a < b").distinct())
-    return pairs.unionByName(around)
+              .select(F.array_min("near").alias("a"), F.explode("near").alias("b")).where("a < b"))
+    return found.where("b is not null").unionByName(around)
 
 
 def simhash_groups(docs: DataFrame, shingle: int = 4, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
