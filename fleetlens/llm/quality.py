@@ -19,8 +19,8 @@ from pyspark.sql import functions as F
 from fleetlens.llm.storage import StoredTable
 
 #: Most labelled rows that the machine is fitted on.
-MAX_SAMPLE = 20_000
-WORD_FEATURES = 1024
+MAX_SAMPLE = 10_000
+WORD_FEATURES = 256
 FACTORS = 4
 
 
@@ -56,7 +56,7 @@ def features(docs: DataFrame, metadata: Sequence[str] = (), id_col: str = "doc_i
 
 def fit_quality(docs: DataFrame, label_col: str = "quality", metadata: Sequence[str] = (), max_sample: int = MAX_SAMPLE,
                 text_col: str = "text", id_col: str = "doc_id", seed: int = 5) -> PipelineModel:
-    """Fit the machine on labelled rows, at most about ``max_sample`` of them, chosen by a hash of their id."""
+    """Fit the machine on labelled rows, about ``max_sample`` of them at most, chosen by a hash of their id."""
     rows = docs.where(F.col(label_col).isNotNull())
     part = min(1.0, max_sample / max(1, rows.count()))
     rows = rows.where(F.pmod(F.xxhash64(F.lit(seed), F.col(id_col)), F.lit(1_000_000)) < part * 1_000_000)
