@@ -45,8 +45,8 @@ def features(docs: DataFrame, metadata: Sequence[str] = (), id_col: str = "doc_i
     text = F.coalesce(F.col(text_col).cast("string"), F.lit(""))
     base = docs.select(F.col(id_col).alias("doc_id"), text.alias("text"), F.filter(
         F.split(F.lower(text), r"[\s|]+", -1), lambda w: w != "").alias("words"), *extra, *[F.col(m).cast("double").alias(f"meta_{m}") for m in metadata])
-    meta = [F.signum(f"meta_{m}") * F.log1p(F.abs(F.when(F.isnan(f"meta_{m}"), 0).otherwise(F.coalesce(f"meta_{m}", F.lit(0.0)))))
-            for m in metadata]
+    known = [F.coalesce(F.when(F.abs(f"meta_{m}") < float("inf"), F.col(f"meta_{m}")), F.lit(0.0)) for m in metadata]
+    meta = [F.signum(m) * F.log1p(F.abs(m)) for m in known]
     # Words after their first occurrence are one common term, so a text that repeats itself shows as such.
     distinct = F.array_distinct("words")
     terms = F.concat(distinct, F.array_repeat(F.lit(""), F.size("words") - F.size(distinct)))

@@ -22,6 +22,8 @@ from fleetlens.session import ship_package
 #: Reference points, and how many vectors at most they are chosen from.
 PIVOTS = 256
 SAMPLE = 20_000
+#: Largest cosine of two pivots: within a group of near copies the order of several would be chance.
+APART = 0.6
 #: Pivots that describe a vector, and how many of them two vectors must share.
 NEAREST = 7
 SHARED = 4
@@ -30,9 +32,9 @@ BLOCK = 1024
 
 
 def choose_pivots(vectors: np.ndarray, count: int = PIVOTS) -> np.ndarray:
-    """Vectors far from each other: each next one has the smallest largest cosine to those before."""
+    """Up to ``count`` vectors far from each other: each next one has the smallest largest cosine to those before."""
     chosen, nearest = [0], vectors @ vectors[0]
-    while len(chosen) < min(count, len(vectors)):
+    while len(chosen) < count and nearest.min() < APART:
         chosen.append(int(nearest.argmin()))
         nearest = np.maximum(nearest, vectors @ vectors[chosen[-1]])
     return vectors[chosen]
