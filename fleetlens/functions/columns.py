@@ -132,10 +132,10 @@ def log_sum_exp(scores) -> Column:
 
 
 def minmax(col, lo, hi, eps: float = 0.0) -> Column:
-    """``(x - lo + eps) / (hi - lo + eps)``; 0 when the range is 0 and ``eps`` is 0."""
+    """``(x - lo + eps) / (hi - lo + eps)``; 0 when the range is 0 and ``eps`` is 0; null stays null."""
     x, lo_c, hi_c = _c(col), _c(lo), _c(hi)
     span = hi_c - lo_c + F.lit(eps)
-    return F.when(span == 0, F.lit(0.0)).otherwise((x - lo_c + F.lit(eps)) / span)
+    return F.when(x.isNull(), F.lit(None).cast("double")).when(span == 0, F.lit(0.0)).otherwise((x - lo_c + F.lit(eps)) / span)
 
 
 def inverse_minmax(col, lo, hi) -> Column:

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from fleetlens.functions.columns import timestamp_from_parts
+from fleetlens.functions.columns import inverse_minmax, timestamp_from_parts
 from fleetlens.operators import evaluate, forecast, prepare, profile, timeseries
 from fleetlens.session import materialize, new_output_path, ship_package, write_report
 from fleetlens.sources.tables import read_table
@@ -85,16 +85,20 @@ def ordered_split(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # --- weekly series ------------------------------------------------------------------------
 
-def weekly_series(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Weekly (Monday) mean of non-null pm25 per station, first 4 positions dropped, renumbered from 0."""
+def weekly_means(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Weekly (Monday) mean of non-null pm25 per station; the first 4 weeks, at positions -4 to -1, serve as lags only."""
     df = air(spark, data_dir).dropDuplicates().withColumn("t", timestamp_from_parts("year", "month", "day", "hour"))
     d = F.to_date("t")
     monday = F.date_sub(d, F.pmod(F.dayofweek(d) + 5, F.lit(7)))
     w = df.filter(F.col("pm25").isNotNull()).groupBy(KEY, monday.cast("timestamp_ntz").alias("week_start")).agg(
         F.avg("pm25").alias("actual"))
     pos = F.row_number().over(Window.partitionBy(KEY).orderBy("week_start")) - 1
-    return w.withColumn("position", pos).filter(F.col("position") >= 4).withColumn(
-        "position", (F.col("position") - 4).cast("long"))
+    return w.withColumn("position", (pos - 4).cast("long"))
+
+
+def weekly_series(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The weekly means from position 0."""
+    return weekly_means(spark, data_dir).filter(F.col("position") >= 0)
 
 
 def weekly_pm25_seasonal_naive(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -117,9 +121,9 @@ def weekly_pm25_linear_forecast(spark: SparkSession, data_dir: str) -> DataFrame
     """Best of 32 robust (near-absolute loss) linear forecasters on lags, trend and season;
     one-step and recursive forecasts of the test weeks."""
     ship_package(spark)
-    series = weekly_series(spark, data_dir)
+    series = weekly_means(spark, data_dir)
     feats, _names = forecast.linear_features(series, [KEY], "position", "actual")
-    split = prepare.split_ordered(feats, [KEY], "position", position="__pos")
+    split = prepare.split_ordered(feats.filter(F.col("position") >= 0), [KEY], "position", position="__pos")
     data = split.filter(F.size(F.filter("features_arr", lambda x: x.isNull())) == 0).withColumn(
         "features", array_to_vector("features_arr"))
     data = materialize(data.select(KEY, "week_start", "position", "actual", "split", "features"))
@@ -224,7 +228,8 @@ def pm25_sequence_forecaster(spark: SparkSession, data_dir: str) -> DataFrame:
     data, stats = scaled_supervised(spark, data_dir)
     lo, hi = stats["target"]
     lo, span = (lo or 0.0), ((hi or 0.0) - (lo or 0.0)) or 1.0
-    data = data.withColumn("__prev", (F.col("var1_t1") - F.lit(lo)) / F.lit(span)).withColumn(
+    previous = inverse_minmax("var1_t1", *stats["var1_t1"])
+    data = data.withColumn("__prev", (previous - F.lit(lo)) / F.lit(span)).withColumn(
         "__delta", F.col("target") - F.col("__prev"))
     model = LinearRegression(featuresCol="features", labelCol="__delta", loss="huber", maxIter=100).fit(
         data.filter(F.col("split") == "train"))

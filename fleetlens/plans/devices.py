@@ -33,8 +33,15 @@ GPS_PAYLOAD = T.StructType([
 
 
 def is_json_object(col: str = "payload"):
-    """True when the text parses as a JSON object (null keys mean invalid or not an object)."""
-    return F.json_object_keys(F.col(col)).isNotNull()
+    """True when the whole text is one JSON object.
+
+    The parser stops after the first value, so the text is also parsed inside an array and before
+    another key: text after the object breaks one or the other.
+    """
+    text = F.col(col)
+    alone = F.coalesce(F.json_array_length(F.concat(F.lit("["), text, F.lit("]"))) == 1, F.lit(False))
+    ends = F.get_json_object(F.concat(F.lit('{"object":'), text, F.lit(',"after":1}')), "$.after").isNotNull()
+    return F.json_object_keys(text).isNotNull() & alone & ends
 
 
 def iso_time(col):

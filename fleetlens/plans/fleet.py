@@ -11,6 +11,7 @@ from fleetlens.functions.columns import epoch_seconds, from_epoch_seconds, ntz_l
 from fleetlens.operators import anomaly, maintenance, profile, timeseries
 from fleetlens.operators.evaluate import class_report
 from fleetlens.session import lean_planning, materialize, new_output_path
+from fleetlens.sources import files
 from fleetlens.sources.tables import SENSORS, nan_to_null, read_table
 
 KEYS = ["machine_id"]
@@ -178,8 +179,9 @@ def hours_to_failure(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hourly countdown to each machine's next failure joined to its clean readings,
     written as headered CSV; returns the written rows."""
     path = new_output_path(spark, "hours_to_failure")
-    hours_to_failure_rows(spark, data_dir).write.mode("error").option("header", True).csv(path)
-    return spark.read.schema(HOURS_TO_FAILURE_SCHEMA).option("header", True).csv(path)
+    files.write_csv(hours_to_failure_rows(spark, data_dir), path)
+    return spark.read.schema(HOURS_TO_FAILURE_SCHEMA).option("header", True).option(
+        "timestampNTZFormat", files.TIME_FORMAT).csv(path)
 
 
 # --- PEWMA ---------------------------------------------------------------------------

@@ -11,6 +11,10 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 
+#: Written and read in full, as the default format cuts times to milliseconds.
+TIME_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"
+
+
 def read_csv(spark: SparkSession, path: str, schema: T.StructType | None = None, drop_index: bool = False,
              null_value: str = "NA") -> DataFrame:
     """Headered CSV; ``NA`` is missing; an unnamed leading index column can be dropped.
@@ -79,8 +83,8 @@ def read_counted_csv(spark: SparkSession, path: str, feature_names: list, label:
 
 
 def write_csv(df: DataFrame, path: str) -> None:
-    """Headered CSV, one file per task."""
-    df.write.mode("error").option("header", True).csv(path)
+    """Headered CSV, one file per task; times keep their microseconds."""
+    df.write.mode("error").option("header", True).option("timestampNTZFormat", TIME_FORMAT).csv(path)
 
 
 def write_training_csv(df: DataFrame, path: str, label: str = "label", features: str = "features",
