@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetlens.llm import decontaminate, line_dedup, mixing, quality, simhash
+from fleetlens.llm.labels import labelled_documents
 from fleetlens.llm.storage import store
 from fleetlens.sources.tables import read_table
 
@@ -24,7 +25,7 @@ def _without(docs: DataFrame, ids: DataFrame) -> DataFrame:
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents that a quality model, learned from the labelled ones, does not reject."""
-    labelled = docs.join(read_table(spark, data_dir, "labels").select("doc_id", "quality"), "doc_id")
+    labelled = labelled_documents(docs, read_table(spark, data_dir, "labels"), "quality")
     model = quality.fit_quality(labelled, metadata=["n_chars"])
     return quality.keep_good(docs, model, metadata=["n_chars"]).select(COLUMNS)
 

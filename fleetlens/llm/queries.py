@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from fleetlens.llm import (decontaminate, html_text, language, line_dedup, mixing, quality, secrets, simhash, toxicity,
                            vector_dedup)
+from fleetlens.llm.labels import labelled_documents
 from fleetlens.sources.tables import read_table
 
 
@@ -62,14 +63,14 @@ def document_language(spark: SparkSession, data_dir: str) -> DataFrame:
     return found.select("doc_id", held_out(4, 2).alias("held_out"), "lang_pred", "score")
 
 
-def _labelled(spark: SparkSession, data_dir: str, label: str) -> DataFrame:
-    labels = read_table(spark, data_dir, "labels").select("doc_id", label)
-    return read_table(spark, data_dir, "documents").select("doc_id", "text", "n_chars").join(labels, "doc_id")
+def _labelled(spark: SparkSession, data_dir: str, label: str, folds: int, fold: int) -> DataFrame:
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text", "n_chars")
+    return labelled_documents(docs, read_table(spark, data_dir, "labels").where(~held_out(folds, fold)), label)
 
 
 def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
     """How likely each document is toxic, by a model that learns from three quarters of the labels."""
-    model = toxicity.fit_toxicity(_labelled(spark, data_dir, "toxic").where(~held_out(4, 2)))
+    model = toxicity.fit_toxicity(_labelled(spark, data_dir, "toxic", 4, 2))
     scored = toxicity.score_toxicity(read_table(spark, data_dir, "documents"), model)
     return scored.select("doc_id", held_out(4, 2).alias("held_out"), "score",
                          (F.col("score") >= 0.3).cast("int").alias("predicted"), "passages")
@@ -77,7 +78,7 @@ def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """How likely each document is good, by a model that learns from two thirds of the labels."""
-    model = quality.fit_quality(_labelled(spark, data_dir, "quality").where(~held_out(3, 1)), metadata=["n_chars"])
+    model = quality.fit_quality(_labelled(spark, data_dir, "quality", 3, 1), metadata=["n_chars"])
     scored = quality.score_quality(read_table(spark, data_dir, "documents"), model, metadata=["n_chars"])
     return scored.select("doc_id", held_out(3, 1).alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
 
