@@ -118,8 +118,8 @@ def read(text: str | None, model: ToxicityModel) -> tuple[float, list[tuple[int,
     return 1 + best, sorted((places[a][0], places[b][1]) for _, a, b in found[:chosen])
 
 
-def _word_counts(rows: DataFrame) -> DataFrame:
-    """``(word, toxic, other)``: in how many texts of each kind a word or stem occurs."""
+def _word_counts(rows: DataFrame, wanted: frozenset[str] | None = None) -> DataFrame:
+    """``(word, toxic, other)``: in how many texts of each kind a word or stem occurs, of the wanted ones if given."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts = (Counter(), Counter())
@@ -133,7 +133,8 @@ def _word_counts(rows: DataFrame) -> DataFrame:
 
         for batch in batches:
             for text, toxic in zip(batch.column(0), batch.column(1).to_pylist()):
-                counts[toxic].update({t for w in set(_WORD.findall(fold(text.as_py()))) for t in terms(w)})
+                found = {t for w in set(_WORD.findall(fold(text.as_py()))) for t in terms(w)}
+                counts[toxic].update(found if wanted is None else found & wanted)
                 if len(counts[0]) + len(counts[1]) > FLUSH:
                     yield out()
         yield out()
@@ -184,7 +185,9 @@ def fit_toxicity(docs: DataFrame, label_col: str = "toxic", text_col: str = "tex
     if not n_toxic or not n_other:
         return ToxicityModel({})
     odds, z = _log_odds(F.col("toxic"), F.col("other"), n_toxic, n_other)
-    candidates = _word_counts(rows).where((F.col("toxic") > 2) & (odds > 0)).withColumn("z", z).where(F.col("z") > SIGNIFICANT)
+    # Most words are in no toxic text; they need no count.
+    wanted = frozenset(r["word"] for r in _word_counts(rows.where("toxic = 1")).where("toxic > 2").select("word").collect())
+    candidates = _word_counts(rows, wanted).where((F.col("toxic") > 2) & (odds > 0)).withColumn("z", z).where(F.col("z") > SIGNIFICANT)
     words = {r["word"] for r in candidates.orderBy(F.desc("z"), "word").limit(MAX_WORDS).collect()}
     odds, z = _log_odds(F.col("toxic"), F.col("other"), n_toxic, n_other)
     weights = {r["word"]: r["odds"] for r in _contexts(rows, words).select("word", odds.alias("odds"), z.alias("z"))
