@@ -144,7 +144,10 @@ def _word_counts(rows: DataFrame, wanted: frozenset[str] | None = None) -> DataF
 
 
 def _contexts(rows: DataFrame, words: set[str]) -> DataFrame:
-    """``(word, toxic, other)``: between how many different neighbours each term stands in each kind of text."""
+    """``(word, toxic, other)``: between about how many different neighbours each term stands in each kind of text.
+
+    Tasks send one small sketch a term, whatever the number of texts; small numbers are all but exact.
+    """
     least = min(STEMS)
     heads = {t[:least].rstrip("*") for t in words}
 
@@ -159,9 +162,9 @@ def _contexts(rows: DataFrame, words: set[str]) -> DataFrame:
             yield pa.RecordBatch.from_arrays([pa.array(columns[0], pa.string()), pa.array(columns[1], pa.string()),
                                               pa.array(columns[2], pa.int32())], ["word", "context", "toxic"])
 
-    found = rows.mapInArrow(run, "word string, context string, toxic int").distinct()
-    return found.groupBy("word").agg(F.sum(F.col("toxic").cast("long")).alias("toxic"),
-                                     F.sum((1 - F.col("toxic")).cast("long")).alias("other"))
+    found = rows.mapInArrow(run, "word string, context string, toxic int")
+    return found.groupBy("word").agg(*[F.approx_count_distinct(F.when(F.col("toxic") == kind, F.col("context"))).alias(name)
+                                       for kind, name in ((1, "toxic"), (0, "other"))])
 
 
 def _log_odds(toxic: Column, other: Column, n_toxic: float, n_other: float) -> tuple[Column, Column]:
