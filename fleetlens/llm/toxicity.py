@@ -14,6 +14,7 @@ from bisect import bisect_right
 from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass, field
+from itertools import accumulate
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -23,6 +24,8 @@ from fleetlens.session import ship_package
 
 #: Standard deviations of log-odds from which a word counts.
 SIGNIFICANT = 4.0
+#: Least log-odds of a word that counts; in a large corpus common words differ significantly, but hardly at all.
+LEAST_ODDS = 1.0
 #: Weight of the prior, in texts, beside half a text for each word.
 PRIOR = 10.0
 #: Letters of the stems that stand for the rarer words that begin with them, longest first.
@@ -190,18 +193,18 @@ def fit_toxicity(docs: DataFrame, label_col: str = "toxic", text_col: str = "tex
     odds, z = _log_odds(F.col("toxic"), F.col("other"), n_toxic, n_other)
     # Most words are in no toxic text; they need no count.
     wanted = frozenset(r["word"] for r in _word_counts(rows.where("toxic = 1")).where("toxic > 2").select("word").collect())
-    candidates = _word_counts(rows, wanted).where((F.col("toxic") > 2) & (odds > 0)).withColumn("z", z).where(F.col("z") > SIGNIFICANT)
+    candidates = _word_counts(rows, wanted).where((F.col("toxic") > 2) & (odds > LEAST_ODDS)).withColumn("z", z).where(F.col("z") > SIGNIFICANT)
     words = {r["word"] for r in candidates.orderBy(F.desc("z"), "word").limit(MAX_WORDS).collect()}
     odds, z = _log_odds(F.col("toxic"), F.col("other"), n_toxic, n_other)
     weights = {r["word"]: r["odds"] for r in _contexts(rows, words).select("word", odds.alias("odds"), z.alias("z"))
-               .where((F.col("z") > SIGNIFICANT) & (F.col("odds") > 0) & (F.col("toxic") > 2)).collect()}
+               .where((F.col("z") > SIGNIFICANT) & (F.col("odds") > LEAST_ODDS) & (F.col("toxic") > 2)).collect()}
     model = ToxicityModel(weights)
     _calibrate(rows, model)
     return model
 
 
 def _calibrate(rows: DataFrame, model: ToxicityModel) -> None:
-    """P(toxic) by evidence: shares per bin, pooled until they rise."""
+    """P(toxic) by evidence: shares per bin, pooled until they rise; a pool counts from its first bin to its last."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -211,25 +214,26 @@ def _calibrate(rows: DataFrame, model: ToxicityModel) -> None:
     scored = rows.mapInArrow(run, "evidence double, toxic int")
     bins = scored.groupBy(F.least(F.ceil(F.col("evidence") * 2), F.lit(BINS)).alias("bin")).agg(
         F.avg("evidence").alias("evidence"), F.sum("toxic").alias("toxic"), F.count("*").alias("n")).orderBy("bin").collect()
-    pooled: list[list[float]] = []  # evidence * n, toxic, n
+    pooled: list[tuple[float, float, int, int]] = []  # evidence of the first and the last bin, toxic texts, all texts
     for b in bins:
-        pooled.append([b["evidence"] * b["n"], float(b["toxic"]), float(b["n"])])
-        while len(pooled) > 1 and pooled[-2][1] * pooled[-1][2] >= pooled[-1][1] * pooled[-2][2]:
-            last = pooled.pop()
-            pooled[-1] = [x + y for x, y in zip(pooled[-1], last)]
-    model.evidence = [e / n for e, _, n in pooled]
-    model.probability = [(t + 0.1) / (n + 1) for _, t, n in pooled]
+        pooled.append((b["evidence"], b["evidence"], b["toxic"], b["n"]))
+        while len(pooled) > 1 and pooled[-2][2] * pooled[-1][3] >= pooled[-1][2] * pooled[-2][3]:
+            _, last, toxic, n = pooled.pop()
+            first, _, toxic_before, n_before = pooled.pop()
+            pooled.append((first, last, toxic_before + toxic, n_before + n))
+    model.evidence = [e for first, last, _, _ in pooled for e in (first, last)]
+    model.probability = list(accumulate((p for _, _, toxic, n in pooled for p in [(toxic + 0.1) / (n + 1)] * 2), max))
 
 
 def probability(evidence: float, model: ToxicityModel) -> float:
-    """P(toxic), linear between the calibrated points and rising slowly towards 1 after the last."""
+    """P(toxic), linear between the calibrated points; a hundredth of it rises with the evidence throughout."""
     x, y = model.evidence, model.probability
     i = bisect_right(x, evidence)
-    if i == 0:
-        return y[0]
-    if i == len(x):
-        return y[-1] + (1 - y[-1]) * 0.5 * (1 - math.exp(-(evidence - x[-1]) / 100))
-    return y[i - 1] + (y[i] - y[i - 1]) * (evidence - x[i - 1]) / (x[i] - x[i - 1])
+    if i in (0, len(x)):
+        calibrated = y[min(i, len(x) - 1)]
+    else:
+        calibrated = y[i - 1] + (y[i] - y[i - 1]) * (evidence - x[i - 1]) / (x[i] - x[i - 1])
+    return 0.99 * calibrated + 0.01 * (1 - math.exp(-evidence / 100))
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
