@@ -1,5 +1,10 @@
 """Streaming device-message jobs: triage with quarantine, shadow state in
-update mode, and watchlist alerts to a checkpointed file sink."""
+update mode, and watchlist alerts to a checkpointed file sink.
+
+Messages are delivered again at times, and may be late by any time.  Every
+delivery is written and readers keep one row per message, so no message is lost
+and the streams hold no state for it.
+"""
 
 from __future__ import annotations
 
@@ -8,28 +13,19 @@ from pyspark.sql import functions as F
 
 from fleetlens.plans import devices
 from fleetlens.sources.tables import SCHEMAS
-from fleetlens.streaming.common import batch_folder, event_time, file_stream, run_available
-
-# Repeated deliveries are identical rows, so they share received_at; a short
-# watermark bounds the de-duplication state.
-DEDUP_DELAY = "6 hours"
+from fleetlens.streaming.common import batch_folder, file_stream, run_available
 
 
 def messages(spark: SparkSession, source: str, files_per_trigger: int = 1) -> DataFrame:
     return file_stream(spark, source, SCHEMAS["device_messages"], files_per_trigger)
 
 
-def deduplicated(msgs: DataFrame) -> DataFrame:
-    et = event_time(msgs, "received_at")
-    return et.withWatermark("__event_time", DEDUP_DELAY).dropDuplicates(["msg_id", "__event_time"]).drop("__event_time")
-
-
 def run_triage(spark: SparkSession, source: str, out: str, checkpoint: str) -> None:
     """Triage shadow updates; malformed payloads also go to ``out/quarantine``."""
-    parsed = devices.parse_shadow(deduplicated(messages(spark, source)))
+    parsed = devices.parse_shadow(messages(spark, source))
 
     def sink(df: DataFrame, batch_id: int) -> None:
-        df = df.persist()
+        df = df.dropDuplicates(["msg_id"]).persist()
         df.select(*devices.TRIAGE_COLUMNS).write.mode("overwrite").parquet(batch_folder(out + "/rows", batch_id))
         df.filter(F.col("status") == "malformed").select(
             "msg_id", "device_id", "received_at", "payload", F.lit("payload is not a JSON object").alias("reason")
@@ -40,7 +36,7 @@ def run_triage(spark: SparkSession, source: str, out: str, checkpoint: str) -> N
 
 
 def read_triage(spark: SparkSession, out: str) -> DataFrame:
-    return spark.read.parquet(out + "/rows").select(*devices.TRIAGE_COLUMNS)
+    return spark.read.parquet(out + "/rows").select(*devices.TRIAGE_COLUMNS).dropDuplicates(["msg_id"])
 
 
 def run_shadow_state(spark: SparkSession, source: str, out: str, checkpoint: str) -> None:
@@ -69,11 +65,12 @@ ALERT_COLUMNS = ["msg_id", "device_id", "detected_at", "label", "term"]
 
 
 def run_alerts(spark: SparkSession, source: str, out: str, checkpoint: str) -> None:
-    """Append one alert per watchlist detection to a checkpointed Parquet file sink."""
-    hits = devices.watchlist_hits(devices.detections(deduplicated(messages(spark, source))))
+    """Append an alert for every delivery of a watchlist detection to a checkpointed Parquet file sink."""
+    hits = devices.watchlist_hits(devices.detections(messages(spark, source)))
     run_available(hits.select(*ALERT_COLUMNS).writeStream.format("parquet").option("path", out)
                   .outputMode("append"), checkpoint)
 
 
 def read_alerts(spark: SparkSession, out: str) -> DataFrame:
-    return spark.read.parquet(out).select(*ALERT_COLUMNS)
+    """One alert per watchlist detection."""
+    return spark.read.parquet(out).select(*ALERT_COLUMNS).dropDuplicates(["msg_id", "term"])

@@ -8,20 +8,19 @@ from pyspark.sql import functions as F
 
 from fleetlens.plans import drilling
 from fleetlens.sources.tables import SCHEMAS
-from fleetlens.streaming.common import event_time, file_stream, run_available
+from fleetlens.streaming.common import file_stream, run_available
 
 COLUMNS = ["run_id", "started_at", "predicted", "probability"]
 
 
 def run_scoring(spark: SparkSession, source: str, out: str, checkpoint: str, bundle: str) -> None:
-    """Score each arriving run once (repeats dropped) and append to a checkpointed file sink."""
+    """Score every arriving run, however late, and append to a checkpointed file sink."""
     model = PipelineModel.load(bundle)
-    runs = event_time(file_stream(spark, source, SCHEMAS["drill_runs"]), "started_at")
-    runs = runs.withWatermark("__event_time", "1 day").dropDuplicates(["run_id", "__event_time"]).drop("__event_time")
-    runs = runs.dropna(subset=drilling.MEASURES)
+    runs = file_stream(spark, source, SCHEMAS["drill_runs"]).dropna(subset=drilling.MEASURES)
     scored = drilling.score(model, runs).select(*COLUMNS)
     run_available(scored.writeStream.format("parquet").option("path", out).outputMode("append"), checkpoint)
 
 
 def read_scores(spark: SparkSession, out: str) -> DataFrame:
-    return spark.read.parquet(out).select(*COLUMNS)
+    """One score per run; a run that arrived again has equal scores."""
+    return spark.read.parquet(out).select(*COLUMNS).dropDuplicates(["run_id"])

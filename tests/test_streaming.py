@@ -38,6 +38,18 @@ def test_triage_stream_restart_and_repeats(spark):
     assert spark.read.parquet(base + "/out/quarantine").count() == 1
 
 
+def test_very_late_messages_stay(spark):
+    base = new_output_path(spark, "stream-late")
+    t = dt.datetime(2022, 1, 5)
+    schema = SCHEMAS["device_messages"]
+    # Made-up device messages for this test; the last ones are up to four days late.
+    for i, late in enumerate((0, 0, 7, 96)):
+        row = (i, 10, "shadow/update/delta", t - dt.timedelta(hours=late), '{"version": 1, "state": {"light": "R"}}')
+        _land(spark, [row], schema, f"{base}/source/{i}")
+        sdev.run_triage(spark, base + "/source", base + "/out", base + "/ckpt")
+    assert sorted(r["msg_id"] for r in sdev.read_triage(spark, base + "/out").collect()) == [0, 1, 2, 3]
+
+
 def test_window_stats_stream_closes_windows(spark):
     base = new_output_path(spark, "stream-windows")
     t = dt.datetime(2022, 1, 1)
