@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from fleetlens.operators.relational import q
+from fleetlens.session import materialize
 
 
 def to_long(df: DataFrame, cols: list, ids: list | None = None, name: str = "column",
@@ -26,92 +27,49 @@ def to_long(df: DataFrame, cols: list, ids: list | None = None, name: str = "col
     return src.unpivot(ids or [], cols, name, value) if ids else src.unpivot([], cols, name, value)
 
 
-def exact_quantiles(long_df: DataFrame, group: str, value: str, qs: list,
-                    small_limit: int = 5_000_000, accuracy: int = 1_000_000,
-                    counts: dict | None = None) -> DataFrame:
-    """Exact quantiles with linear interpolation at position ``q * (n - 1)``.
+def exact_quantiles(long_df: DataFrame, group: str, value: str, qs: list) -> DataFrame:
+    """Exact quantiles ``(group, q, quantile)`` with linear interpolation at position ``q * (n - 1)``.
 
-    Returns ``(group, q, quantile)``.  Groups of at most ``small_limit`` values
-    use Spark's exact ``percentile`` (memory proportional to the group).  Larger
-    groups first bracket each target rank with ``percentile_approx`` (rank
-    error at most n/accuracy), count the values below the bracket, and rank only
-    the values inside it, so no task ever holds more than a bracket.
+    Equal values are counted first, so a column that is mostly zeros holds one
+    row for them.  The distinct values are range-partitioned and stored with
+    their partition id; the sizes of earlier partitions plus a running count
+    within each partition give every value its ranks.
     """
-    vals = long_df.filter(F.col(value).isNotNull()).select(group, value)
-    if counts is None:
-        counts = {r[0]: r[1] for r in vals.groupBy(group).count().collect()}
-    counts = {k: v for k, v in counts.items() if v}
-    if not counts:
-        return long_df.sparkSession.createDataFrame([], f"{group} string, q double, quantile double")
-    if max(counts.values()) <= small_limit:
-        pct = vals.groupBy(group).agg(F.percentile(F.col(value), F.lit(qs)).alias("__p"))
-        return pct.select(group, F.posexplode("__p").alias("__i", "quantile")).select(
-            group, F.element_at(F.array(*[F.lit(float(x)) for x in qs]), F.col("__i") + 1).alias("q"),
-            "quantile")
-    return _bracketed_quantiles(vals, group, value, qs, counts, accuracy)
-
-
-def _bracketed_quantiles(vals: DataFrame, group: str, value: str, qs: list, counts: dict,
-                         accuracy: int) -> DataFrame:
-    spark = vals.sparkSession
-    delta = 2.0 / accuracy
-    probes = sorted({min(1.0, max(0.0, x + d)) for x in qs for d in (-delta, delta)})
-    approx = vals.groupBy(group).agg(
-        F.percentile_approx(F.col(value), F.lit(probes), accuracy).alias("__a"),
-        F.min(value).alias("__min"), F.max(value).alias("__max")).collect()
-    rows = []
-    for r in approx:
-        pv = dict(zip(probes, r["__a"]))
-        n = counts[r[group]]
-        for qi, x in enumerate(qs):
-            lo = pv[min(1.0, max(0.0, x - delta))]
-            hi = pv[min(1.0, max(0.0, x + delta))]
-            pos = x * (n - 1)
-            rows.append((r[group], qi, float(x), float(lo), float(hi), int(math.floor(pos)),
-                         int(math.ceil(pos)), pos - math.floor(pos), float(r["__min"]), float(r["__max"])))
-    schema = (f"{group} string, qi int, q double, lo double, hi double, k_lo long, k_hi long, "
-              "frac double, vmin double, vmax double")
-    brackets = spark.createDataFrame(rows, schema)
-    # Exact rank offsets: values strictly below each bracket.
-    below = vals.join(F.broadcast(brackets), group).groupBy(group, "qi").agg(
-        F.count_if(F.col(value) < F.col("lo")).alias("below"),
-        F.count_if((F.col(value) >= F.col("lo")) & (F.col(value) <= F.col("hi"))).alias("inside"))
-    checked = brackets.join(below, [group, "qi"])
-    # A bracket that misses its ranks is widened to the whole range (exact, slower).
-    checked = checked.withColumn(
-        "__ok", (F.col("k_lo") >= F.col("below")) & (F.col("k_hi") < F.col("below") + F.col("inside")))
-    fixed = checked.select(
-        group, "qi", "q", "k_lo", "k_hi", "frac",
-        F.when(F.col("__ok"), F.col("lo")).otherwise(F.col("vmin")).alias("lo"),
-        F.when(F.col("__ok"), F.col("hi")).otherwise(F.col("vmax")).alias("hi"),
-        F.when(F.col("__ok"), F.col("below")).otherwise(F.lit(0)).alias("below"))
-    inside = vals.join(F.broadcast(fixed), group).filter(
-        (F.col(value) >= F.col("lo")) & (F.col(value) <= F.col("hi")))
-    w = Window.partitionBy(group, "qi").orderBy(value)
-    ranked = inside.withColumn("__rank", F.row_number().over(w) - 1 + F.col("below"))
-    picked = ranked.filter((F.col("__rank") == F.col("k_lo")) | (F.col("__rank") == F.col("k_hi")))
-    agg = picked.groupBy(group, "qi", "q", "frac").agg(
-        F.max(F.when(F.col("__rank") == F.col("k_lo"), F.col(value))).alias("__vlo"),
-        F.max(F.when(F.col("__rank") == F.col("k_hi"), F.col(value))).alias("__vhi"))
-    return agg.select(group, "q", (F.col("__vlo") + (F.col("__vhi") - F.col("__vlo")) * F.col("frac")).alias("quantile"))
-
-
-def describe(df: DataFrame, cols: list, name: str = "column", small_limit: int = 5_000_000) -> DataFrame:
+    counts = long_df.filter(F.col(value).isNotNull()).groupBy(group, value).agg(F.count(F.lit(1)).alias("__n"))
+    parts = materialize(counts.repartitionByRange(group, value).withColumn("__part", F.spark_partition_id()))
+    sizes = parts.groupBy(group, "__part").agg(F.sum("__n").alias("__size"))
+    offsets = sizes.select(
+        group, "__part", F.sum("__size").over(Window.partitionBy(group)).alias("__total"),
+        (F.sum("__size").over(Window.partitionBy(group).orderBy("__part")) - F.col("__size")).alias("__before"))
+    running = F.sum("__n").over(Window.partitionBy(group, "__part").orderBy(value))
+    ranked = parts.join(offsets, [group, "__part"]).withColumn("__end", F.col("__before") + running)
+
+    def holds(rank):
+        return (rank >= F.col("__end") - F.col("__n")) & (rank < F.col("__end"))
+
+    position = [F.lit(float(x)) * (F.col("__total") - 1) for x in qs]
+    targets = F.array(*[F.struct(F.lit(float(x)).alias("q"), F.floor(at).alias("lo"), F.ceil(at).alias("hi"),
+                                 (at - F.floor(at)).alias("frac")) for x, at in zip(qs, position)])
+    found = ranked.withColumn("__t", F.explode(F.filter(targets, lambda t: holds(t["lo"]) | holds(t["hi"]))))
+    ends = found.groupBy(group, F.col("__t.q").alias("q"), F.col("__t.frac").alias("frac")).agg(
+        F.max(F.when(holds(F.col("__t.lo")), F.col(value))).alias("lo"),
+        F.max(F.when(holds(F.col("__t.hi")), F.col(value))).alias("hi"))
+    between = F.col("lo") + (F.col("hi") - F.col("lo")) * F.col("frac")
+    return ends.select(group, "q", F.when(F.col("lo") == F.col("hi"), F.col("lo")).otherwise(between).alias("quantile"))
+
+
+def describe(df: DataFrame, cols: list, name: str = "column") -> DataFrame:
     """Count, mean, sample std (null below 2), min, interpolated quartiles, max and nulls."""
     long = to_long(df, cols, name=name)
     stats = long.groupBy(name).agg(
         F.count("value").alias("count"), F.avg("value").alias("mean"),
         F.stddev_samp("value").alias("std"), F.min("value").alias("min"),
         F.max("value").alias("max"), F.count_if(F.col("value").isNull()).alias("nulls"))
-    # One row per column: collected once, it picks the quantile method and joins back.
-    rows = stats.collect()
-    base = df.sparkSession.createDataFrame(rows, stats.schema)
-    qt = exact_quantiles(long, name, "value", [0.25, 0.5, 0.75], small_limit=small_limit,
-                         counts={r[name]: r["count"] for r in rows})
+    qt = exact_quantiles(long, name, "value", [0.25, 0.5, 0.75])
     wide = qt.groupBy(name).agg(*[
         F.max(F.when(F.col("q") == F.lit(x), F.col("quantile"))).alias(a)
         for x, a in ((0.25, "p25"), (0.5, "p50"), (0.75, "p75"))])
-    return base.join(wide, name, "left").select(
+    return stats.join(wide, name, "left").select(
         name, "count", "mean", F.when(F.col("count") >= 2, F.col("std")).alias("std"),
         "min", "p25", "p50", "p75", "max", "nulls")
 
@@ -242,10 +200,10 @@ def correlation_matrix(df: DataFrame, cols: list) -> DataFrame:
     return out.select("col_a", "col_b", F.coalesce("n", F.lit(0).cast("long")).alias("n"), "r")
 
 
-def box_stats(df: DataFrame, cols: list, small_limit: int = 5_000_000) -> DataFrame:
+def box_stats(df: DataFrame, cols: list) -> DataFrame:
     """Quartiles, 1.5 x IQR whiskers (nearest data values inside) and outlier counts."""
     long = to_long(df, cols).filter(F.col("value").isNotNull())
-    qt = exact_quantiles(long, "column", "value", [0.25, 0.5, 0.75], small_limit=small_limit)
+    qt = exact_quantiles(long, "column", "value", [0.25, 0.5, 0.75])
     stats = qt.groupBy("column").agg(*[
         F.max(F.when(F.col("q") == F.lit(x), F.col("quantile"))).alias(a)
         for x, a in ((0.25, "q1"), (0.5, "median"), (0.75, "q3"))]).withColumn(

@@ -32,19 +32,18 @@ def nearest(cols: list, centres: list, name: str = "cluster"):
     return F.array_min(F.array(*cands)).alias(name)
 
 
-def lloyd(df: DataFrame, cols: list, centres: list, max_iter: int = 100) -> list:
-    """Lloyd iterations from ``centres`` until no centre moves; returns the final centres."""
-    centres = [list(map(float, c)) for c in centres]
-    for _ in range(max_iter):
-        a = df.select(*cols, nearest(cols, centres, "__n"))
-        rows = a.groupBy(F.col("__n.i").alias("i")).agg(*[F.avg(q(c)).alias(c) for c in cols]).collect()
-        new = [list(c) for c in centres]
+def lloyd(df: DataFrame, cols: list, centres: list) -> list:
+    """Lloyd iterations from ``centres`` until no row changes its centre; returns the final centres."""
+    before, centres = None, [list(map(float, c)) for c in centres]
+    while True:
+        a = df.select(*cols, nearest(cols, centres, "__n"), nearest(cols, before or centres, "__b"))
+        rows = a.groupBy(F.col("__n.i").alias("i")).agg(
+            F.count_if(F.col("__n.i") != F.col("__b.i")).alias("__moved"), *[F.avg(q(c)).alias(c) for c in cols]).collect()
+        if before and not any(r["__moved"] for r in rows):
+            return centres
+        before, centres = centres, [list(c) for c in centres]
         for r in rows:
-            new[r["i"]] = [float(r[c]) for c in cols]
-        if new == centres:
-            break
-        centres = new
-    return centres
+            centres[r["i"]] = [float(r[c]) for c in cols]
 
 
 def kmeans_fixed_point(df: DataFrame, cols: list, k: int, seed: int = 1) -> list:
@@ -61,7 +60,9 @@ def wcss(df: DataFrame, cols: list, centres: list) -> float:
 
 
 def assign(df: DataFrame, cols: list, centres: list, names: list | None = None, name: str = "segment") -> DataFrame:
-    """Nearest centre per row (lowest index on ties), as an index or a name."""
+    """Nearest centre per row, as a name (the lower one on ties) or, without names, an index (the lowest on ties)."""
+    if names is not None:
+        names, centres = zip(*sorted(zip(names, centres)))
     out = df.withColumn("__n", nearest(cols, centres, "__n"))
     if names is None:
         return out.withColumn(name, F.col("__n.i")).drop("__n")

@@ -109,18 +109,26 @@ def test_column_functions(spark):
     assert q["rt"] == dt.datetime(2022, 1, 1, 11) and q["ft"] == dt.datetime(2022, 1, 1, 10) and q["e"] == 10
 
 
-def test_bracketed_quantiles_equal_exact(spark):
+def test_quantiles_equal_percentile(spark):
     import random
 
     rnd = random.Random(4)
     rows = [(("a" if i % 3 else "b"), rnd.choice([None, rnd.gauss(0, 5), float(rnd.randint(0, 9))])) for i in range(3000)]
+    rows += [("mostly zero", float(i % 20 == 0) * i) for i in range(2000)] + [("one", 3.0), ("none", None)]
     df = spark.createDataFrame(rows, "g string, v double")
-    exact = {(r["g"], r["q"]): r["quantile"] for r in profile.exact_quantiles(df, "g", "v", [0.1, 0.25, 0.5, 0.9]).collect()}
-    brk = {(r["g"], r["q"]): r["quantile"] for r in profile.exact_quantiles(
-        df, "g", "v", [0.1, 0.25, 0.5, 0.9], small_limit=0, accuracy=200).collect()}
-    assert exact.keys() == brk.keys()
-    for k in exact:
-        assert brk[k] == pytest.approx(exact[k], rel=1e-12, abs=1e-12)
+    qs = [0.0, 0.1, 0.25, 0.5, 0.9, 0.96, 1.0]
+    got = {(r["g"], r["q"]): r["quantile"] for r in profile.exact_quantiles(df, "g", "v", qs).collect()}
+    wanted = df.dropna().groupBy("g").agg(F.percentile("v", F.lit(qs)).alias("p")).collect()
+    assert got == {(r["g"], x): pytest.approx(p, rel=1e-12, abs=1e-12) for r in wanted for x, p in zip(qs, r["p"])}
+
+
+def test_clusters_settle_and_ties_go_to_the_lower_name(spark):
+    from fleetlens.operators import segments
+
+    df = spark.createDataFrame([(float(x),) for x in (0, 1, 2, 10, 11, 12)], "x double")
+    assert segments.lloyd(df, ["x"], [[0.0], [1.0]]) == [[1.0], [11.0]]
+    tie = segments.assign(spark.createDataFrame([(5.0,)], "x double"), ["x"], [[0.0], [10.0]], ["B", "A"])
+    assert tie.first()["segment"] == "A"
 
 
 def test_concordance_matches_pair_count(spark):
