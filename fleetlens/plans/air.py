@@ -127,9 +127,6 @@ def weekly_pm25_linear_forecast(spark: SparkSession, data_dir: str) -> DataFrame
     data = split.filter(F.size(F.filter("features_arr", lambda x: x.isNull())) == 0).withColumn(
         "features", array_to_vector("features_arr"))
     data = materialize(data.select(KEY, "week_start", "position", "actual", "split", "features"))
-    # Weekly series are small (stations x weeks): about one partition per million rows
-    # keeps each solver step a cheap job.
-    data = data.coalesce(max(1, data.count() // 1_000_000))
     train, valid = data.filter(F.col("split") == "train"), data.filter(F.col("split") == "validation")
     if train.isEmpty() or valid.isEmpty():
         return spark.createDataFrame([], f"{KEY} long, week_start timestamp_ntz, actual double, one_step double, "

@@ -259,8 +259,7 @@ def oversample(df: DataFrame, label: str, copy: str = "copy") -> DataFrame:
     from pyspark.sql import Window
     counts = df.groupBy(label).agg(F.count(F.lit(1)).alias("__c"))
     counts = counts.withColumn("__k", F.floor(F.max("__c").over(Window.partitionBy(F.lit(1))) / F.col("__c")))
-    # One row per class: a bounded broadcast.
-    j = df.join(F.broadcast(counts.select(label, "__k")), label)
+    j = df.join(counts.select(label, "__k"), label)
     return j.withColumn(copy, F.explode(F.sequence(F.lit(1), F.col("__k").cast("int")))).drop("__k")
 
 
