@@ -112,3 +112,74 @@ def band_anomalies(df: DataFrame, value: str = "value", mean: str = "mean", std:
     """Rows strictly outside the band, with ``lower`` and ``upper`` attached."""
     return df.filter(band_flag(value, mean, std, z)).withColumns({
         "lower": F.col(mean) - F.lit(z) * F.col(std), "upper": F.col(mean) + F.lit(z) * F.col(std)})
+
+
+def _drift_step(width: int, weight: float, limit: float, block: int = 256):
+    """Per-partition function of ``joint_drift``: key, time, sensors and moments in, statistic and alarm out."""
+    keep = 1.0 - weight
+    age = np.arange(block)
+    # Row i of the matrix weighs the readings up to i, so a block is smoothed by one product.
+    smooth = weight * np.tril(keep ** np.abs(age[:, None] - age[None, :]))
+    upper = np.triu_indices(width)
+
+    def inverse(moments: np.ndarray):
+        """Inverse covariance; None for few readings, a constant sensor or sensors that determine each other."""
+        cov = np.zeros((width, width))
+        cov[upper] = moments[1 + width:]
+        cov = np.triu(cov) + np.triu(cov, 1).T
+        sd = np.sqrt(np.diag(cov))
+        if moments[0] < width + 1 or not (sd > 0).all():
+            return None
+        corr = cov / np.outer(sd, sd)
+        if np.linalg.matrix_rank(corr, tol=1e-12, hermitian=True) < width:
+            return None
+        return np.linalg.inv(corr) / np.outer(sd, sd)
+
+    def run(batches):
+        current, seen, z, mean, inv = None, 0, np.zeros(width), None, None
+        for batch in batches:
+            n = batch.num_rows
+            if not n:
+                continue
+            keys = batch.column(0).to_pylist()
+            x = np.column_stack([batch.column(2 + i).to_numpy(zero_copy_only=False) for i in range(width)])
+            moments = batch.column(2 + width).flatten().to_numpy(zero_copy_only=False).reshape(n, -1)
+            t2 = np.full(n, np.nan)
+            starts = [i for i in range(n) if i == 0 or keys[i] != keys[i - 1]]
+            for start, stop in zip(starts, [*starts[1:], n]):
+                if keys[start] != current:
+                    current, seen, z = keys[start], 0, np.zeros(width)
+                    mean, inv = moments[start, 1:1 + width], inverse(moments[start])
+                if inv is None:
+                    continue
+                for at in range(start, stop, block):
+                    d = x[at:min(at + block, stop)] - mean
+                    k = len(d)
+                    path = smooth[:k, :k] @ d + keep ** (age[:k, None] + 1) * z
+                    spread = weight / (2 - weight) * (1 - keep ** (2.0 * (seen + age[:k] + 1)))
+                    t2[at:at + k] = np.einsum("ij,jk,ik->i", path, inv, path) / spread
+                    seen, z = seen + k, path[-1]
+            yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), pa.array(t2, mask=np.isnan(t2)),
+                                              pa.array(t2 > limit)], ["key", "time", "t2", "alarm"])
+
+    return run
+
+
+def joint_drift(df: DataFrame, key: str, order: str, cols: list, weight: float = 0.1, limit: float = 12.73) -> DataFrame:
+    """Multivariate exponentially weighted moving average: ``(key, order, t2, alarm)`` per complete reading.
+
+    ``t2`` is the squared distance of the smoothed readings from the series' mean, measured by its own
+    covariance, so units and offsets don't matter and small shifts of several columns add up.  It is null,
+    and never an alarm, where the covariance has no inverse.  Rows are sorted by series and streamed.
+    """
+    from fleetlens.session import ship_package
+
+    ship_package(df.sparkSession)
+    rows = df.select(key, order, *cols).dropna(subset=cols)
+    pairs = [(a, b) for i, a in enumerate(cols) for b in cols[i:]]
+    moments = rows.groupBy(key).agg(F.array(F.count("*").cast("double"), *[F.avg(c) for c in cols], *[
+        F.coalesce(F.covar_samp(a, b), F.lit(0.0)) for a, b in pairs]).alias("__moments"))
+    ordered = rows.join(moments, key).select(key, order, *cols, "__moments").repartition(key).sortWithinPartitions(key, order)
+    types = {f.name: f.dataType.simpleString() for f in rows.schema.fields}
+    out = ordered.mapInArrow(_drift_step(len(cols), weight, limit), f"key {types[key]}, time {types[order]}, t2 double, alarm boolean")
+    return out.withColumnsRenamed({"key": key, "time": order})

@@ -8,7 +8,7 @@ streaming jobs in ``fleetlens.streaming.devices`` reuse them.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -147,3 +147,28 @@ def geotagged_detections(spark: SparkSession, data_dir: str) -> DataFrame:
     out = asof_backward(dets, fixes, ["device_id"], "detected_at", "fix_time", ["lat", "lon"],
                         inclusive=True, right_order=["fix_msg_id"])
     return out.select("msg_id", "device_id", "detected_at", "label", "score", "lat", "lon", "fix_time")
+
+
+def light_command_response(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether and how fast a device reported the light that each command asked for.
+
+    A report answers the command with the largest version below its own; a report that shares a
+    command's version answers none.
+    """
+    parsed = parse_shadow(read_table(spark, data_dir, "device_messages").dropDuplicates(["msg_id"])).filter(
+        "version is not null").withColumn("sent", F.get_json_object("payload", "$.timestamp").try_cast("long"))
+    is_command = (F.col("status") == "delta") & F.col("light").isNotNull()
+    is_report = (F.col("status") == "accepted") & F.col("reported").isNotNull()
+    version = F.when(is_command, F.col("version"))
+    device = Window.partitionBy("device_id")
+    up_to_here = device.orderBy("version").rangeBetween(Window.unboundedPreceding, Window.currentRow)
+    rows = parsed.filter(is_command | is_report).withColumns({
+        "command": F.max(version).over(up_to_here), "newest": F.max(version).over(device)})
+    answers = rows.filter(is_report & (F.col("command") < F.col("version"))).groupBy(
+        "device_id", F.col("command").alias("version"), F.col("reported").alias("light")).agg(
+        F.min(F.struct("version", "msg_id", "sent")).alias("answer"))
+    outcome = (F.when(F.col("answer").isNotNull(), "confirmed").when(F.col("newest") > F.col("version"), "replaced")
+               .otherwise("waiting"))
+    return rows.filter(is_command).join(answers, ["device_id", "version", "light"], "left").select(
+        "msg_id", "device_id", "version", "light", outcome.alias("outcome"), F.col("answer.version").alias("answer_version"),
+        (F.col("answer.sent") - F.col("sent")).alias("seconds"))

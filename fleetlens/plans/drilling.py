@@ -11,7 +11,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetlens.operators import evaluate, prepare
+from fleetlens.operators import evaluate, prepare, profile
 from fleetlens.session import materialize, model_path, new_output_path, saved_model, write_report
 from fleetlens.sources.tables import read_table
 
@@ -89,3 +89,17 @@ def drilling_anomaly_classifier(spark: SparkSession, data_dir: str) -> DataFrame
 def drilling_test_metrics(scored: DataFrame) -> DataFrame:
     """Accuracy, precision and recall of scored test runs."""
     return evaluate.binary_counts(scored, "has_anomaly", "predicted")
+
+
+def drilling_anomaly_causes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which measures of every abnormal run lie outside the normal runs' quartiles by more than 1.5 times their distance."""
+    df = runs(spark, data_dir)
+    quartiles = profile.exact_quantiles(profile.to_long(df.filter("has_anomaly = 0"), MEASURES), "column", "value", [0.25, 0.75])
+    found = {(r["column"], r["q"]): r["quantile"] for r in quartiles.collect()}
+    flags = []
+    for measure, high, low in (("avg_pressure", "pressure_high", "pressure_low"), ("avg_motor", "motor_high", "motor_low"),
+                               ("avg_spindle", "spindle_high", "spindle_low"),
+                               ("duration", "duration_too_long", "duration_too_short")):
+        q1, q3 = (F.lit(found.get((measure, q))).cast("double") for q in (0.25, 0.75))
+        flags += [(F.col(measure) > q3 + 1.5 * (q3 - q1)).alias(high), (F.col(measure) < q1 - 1.5 * (q3 - q1)).alias(low)]
+    return df.filter("has_anomaly = 1").select(KEY, "rig_id", *flags)

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from fleetlens.plans import air, churn, devices, drilling, embeddings, engines, fleet, fleet_models, usage
+from fleetlens.plans import air, churn, devices, drilling, embeddings, engines, fleet, fleet_models, reliability, usage
 from fleetlens.plans.sql import load_sql
 
 import oracle
@@ -52,6 +52,12 @@ CASES = [
     (devices.geotagged_detections, "geotagged_detections"),
     (drilling.drilling_minmax_scaled, "drilling_minmax_scaled"),
     (embeddings.embedding_top_class, "embedding_top_class"),
+    (reliability.fleet_pewma_changepoints, "fleet_pewma_changepoints"),
+    (reliability.error_warning_value, "error_warning_value"),
+    (reliability.component_survival_curve, "component_survival_curve"),
+    (reliability.machine_daily_log, "machine_daily_log"),
+    (drilling.drilling_anomaly_causes, "drilling_anomaly_causes"),
+    (devices.light_command_response, "light_command_response"),
 ]
 
 
@@ -64,7 +70,9 @@ def test_matches_expected_sql(spark, sf001, job, sql):
 ODD_CASES = [c for c in CASES if c[1] in {
     "clean_telemetry", "failure_features", "telemetry_quality_report", "hours_to_failure", "pewma_scores", "sensor_profile",
     "error_type_counts", "churn_histograms", "churn_crosstab", "usage_profile", "air_quality_clean",
-    "air_box_stats", "air_pair_density", "device_message_triage", "geotagged_detections", "embedding_top_class"}]
+    "air_box_stats", "air_pair_density", "device_message_triage", "geotagged_detections", "embedding_top_class",
+    "fleet_pewma_changepoints", "error_warning_value", "component_survival_curve", "machine_daily_log",
+    "drilling_anomaly_causes", "light_command_response"}]
 
 
 @pytest.mark.parametrize("job,sql", ODD_CASES, ids=[c[1] for c in ODD_CASES])
