@@ -180,7 +180,8 @@ def model_path(spark: SparkSession, name: str, data_dir: str) -> str:
 
     from fleetlens import __version__
 
-    key = hashlib.sha1(f"{os.path.abspath(data_dir)}|{__version__}".encode()).hexdigest()[:16]
+    location = data_dir if ":/" in data_dir else os.path.abspath(data_dir)
+    key = hashlib.sha1(f"{location}|{__version__}".encode()).hexdigest()[:16]
     return f"{work_dir(spark)}/fleetlens/models/{name}-{key}"
 
 
