@@ -145,6 +145,15 @@ def test_main_text_without_furniture(tags):
     assert html_text.main_text(page).split("\n") == expected
 
 
+def test_main_text_keeps_sections_of_any_length():
+    sections = ["Long section. " + "word " * 400 + "end.", "A short one.", "Another section of a few words.", "The end"]
+    body = "".join(f"<div><div><p>{x}</p></div></div>\n" for x in sections)
+    menu = "".join(f"<div><a href='/{i}'>Menu item {i}</a></div>" for i in range(9))
+    assert html_text.main_text(f"<body>{menu}<div>{body}</div>{menu}<div>Call us</div></body>").split("\n") == sections
+    aside = "<aside><ul>" + "<li>Elsewhere</li>" * 9 + "</ul></aside>"
+    assert html_text.main_text(f"<body>{body.replace('<div><div><p>Another', aside + '<div><div><p>Another')}</body>").split("\n") == sections
+
+
 def test_main_text_of_odd_pages(spark):
     rows = [(1, None, None), (2, "u", ""), (3, "u", "<nav>only"), (4, "u", "plain text"), (5, "u", "<article><p>cut <b"),
             (6, "u", "<article>" + "<p>x</p>" * 20000)]
