@@ -265,8 +265,6 @@ def page_lines(page: str) -> list[tuple[Line, bool]]:
         # Names that would leave nothing of a page with an article or a main heading are no sign of furniture.
         if any(stays) or not any(x.lead for x in lines):
             break
-    if any(stay and x.article for x, stay in zip(lines, stays)):
-        stays = [stay and x.article > 0 for x, stay in zip(lines, stays)]
     balance = Counter()
     for line, stay in zip(lines, stays):
         balance[line.article] += (2 * line.size - len(line.text)) * stay

@@ -154,6 +154,19 @@ def test_main_text_keeps_sections_of_any_length():
     assert html_text.main_text(f"<body>{body.replace('<div><div><p>Another', aside + '<div><div><p>Another')}</body>").split("\n") == sections
 
 
+@pytest.mark.parametrize("tag", ["div", "article"])
+def test_main_text_without_nested_articles_of_furniture(tag):
+    # Post, teasers and reader comments are made up for this test.
+    text = ["The post", "What the post says, " + "word " * 30 + "end.", "Short."]
+    post = f"<{tag}><h1>{text[0]}</h1><p>{text[1]}</p><p>{text[2]}</p></{tag}>"
+    teasers = "<aside>" + "<article><h3><a href='/x'>Other post</a></h3><p>What another post says in some words.</p></article>" * 4 + "</aside>"
+    comments = "<ol class='comment-list'>" + "<li><article><p>A reader has an opinion on this post.</p></article></li>" * 4 + "</ol>"
+    assert html_text.main_text(f"<body>{teasers}{post}{comments}</body>").split("\n") == text
+    unclosed = teasers.replace("</aside>", "")
+    assert html_text.main_text(f"<body><div>{unclosed}</div>{post}<div>{comments.replace('</ol>', '')}</div></body>").split("\n") == text
+    assert html_text.main_text(f"<body><nav><ul><li>Menu{post}").split("\n") == text
+
+
 def test_main_text_of_odd_pages(spark):
     rows = [(1, None, None), (2, "u", ""), (3, "u", "<nav>only"), (4, "u", "plain text"), (5, "u", "<article><p>cut <b"),
             (6, "u", "<article>" + "<p>x</p>" * 20000)]
