@@ -20,7 +20,7 @@ from fleetlens.session import ship_package
 UNREAD = {"head", "script", "style", "noscript", "template", "svg", "iframe", "object", "canvas", "select", "button",
           "textarea", "title", "audio", "video"}
 #: Page furniture.
-FURNITURE = {"nav", "footer", "aside", "form", "menu", "dialog"}
+FURNITURE = {"nav", "footer", "aside", "menu", "dialog"}
 ROLES = {"navigation", "banner", "contentinfo", "complementary", "search", "dialog", "alert", "menu", "menubar"}
 #: Words that mark furniture in a class or id, unless one of the others shows that it holds the page's content.
 MARKS = {"ad", "ads", "advert", "adverts", "advertisement", "advertising", "sponsor", "sponsored", "promo", "banner", "cookie",

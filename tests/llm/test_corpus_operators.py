@@ -167,6 +167,14 @@ def test_main_text_without_nested_articles_of_furniture(tag):
     assert html_text.main_text(f"<body><nav><ul><li>Menu{post}").split("\n") == text
 
 
+def test_main_text_of_a_page_in_a_form():
+    text = ["Head", "What the page says, " + "word " * 30 + "end.", "Short.", "Last section"]
+    body = "".join(f"<div>{x}</div>" for x in text)
+    search = "<div><label>Look for</label><input name=q><select><option>All</select><button>Go</button></div><p>Your name</p><input name=n>"
+    page = f"<body><form id=form1><input type=hidden name=state value=x>{search}{body}<input type=submit value=Send></form></body>"
+    assert html_text.main_text(page).split("\n") == text
+
+
 def test_main_text_of_odd_pages(spark):
     rows = [(1, None, None), (2, "u", ""), (3, "u", "<nav>only"), (4, "u", "plain text"), (5, "u", "<article><p>cut <b"),
             (6, "u", "<article>" + "<p>x</p>" * 20000)]
