@@ -47,7 +47,7 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 
 def mix_sources(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """The training mix: copies of documents by output shard, in the order in which they are read."""
-    return mixing.write_order(mixing.plan_mix(docs))
+    return mixing.write_order(mixing.plan_mix(docs, whole=True))
 
 
 STAGES = [

@@ -7,7 +7,7 @@ inside their shard.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import Window as W
 from pyspark.sql import functions as F
 
@@ -69,13 +69,16 @@ def deal_blocks(blocks: DataFrame, seed: int, shards: int = SHARDS) -> DataFrame
 
 
 def plan_mix(docs: DataFrame, weights: tuple = WEIGHTS, max_repeats: int = MAX_REPEATS, shards: int = SHARDS,
-             seed: int = 17, id_col: str = "doc_id", source_col: str = "source", text_col: str = "text") -> DataFrame:
+             seed: int = 17, id_col: str = "doc_id", source_col: str = "source", text_col: str = "text",
+             whole: bool = False) -> DataFrame:
     """``docs`` with ``size, source_size, target, taken`` and ``copies``.
 
     Sizes count words; ``taken`` is how many words the mix takes from the document, repeats
     included, and ``copies`` says for each time it is read how many of its words are taken, in
     which ``shard`` and at which ``place`` there.  A source's taken words add up to its target,
-    rounded: the last document is taken in part.  Null sources are one source, last in order.
+    rounded: the last document is taken in part.  With ``whole`` it is taken whole or not at all,
+    whichever is nearer to the target; only a first document of more than twice the target is
+    still taken in part, as its source would have no text else.  Null sources are one source, last in order.
     Documents without words have no copies.  The same rows give the same mix again.  Columns that
     already have one of these names are replaced.
     """
@@ -103,8 +106,15 @@ def plan_mix(docs: DataFrame, weights: tuple = WEIGHTS, max_repeats: int = MAX_R
 
     start = F.col("block_start") + F.coalesce(F.sum("size").over(
         W.partitionBy(*keys).orderBy("__draw", id_col, "size").rowsBetween(W.unboundedPreceding, -1)), F.lit(0))
+
+    def words(repeat: Column) -> Column:
+        before = repeat * F.col("source_size") + F.col("__start")
+        left = F.round("target").cast("long") - before
+        part = F.least(F.col("size"), left)
+        return F.when((left > 0) & (2 * left >= F.col("size")), F.col("size")).when(before == 0, part).otherwise(0) if whole else part
+
     copies = F.filter(F.transform(F.coalesce("passes", F.array().cast("array<struct<pass:int,shard:int>>")), lambda p: F.struct(
-        F.least(F.col("size"), F.round("target").cast("long") - p["pass"] * F.col("source_size") - F.col("__start")).alias("words"),
+        words(p["pass"]).cast("long").alias("words"),
         p["shard"].alias("shard"), F.xxhash64(F.lit(seed), F.lit("place"), F.col("__draw"), p["pass"]).alias("place"))),
         lambda c: c["words"] > 0)
     joined = docs.drop("source_size", "target", "taken", "copies").join(placed, keys, "left")
@@ -113,13 +123,19 @@ def plan_mix(docs: DataFrame, weights: tuple = WEIGHTS, max_repeats: int = MAX_R
             .select(*[c for c in docs.columns if c not in made and not c.startswith("__")], *made))
 
 
-def write_order(mix: DataFrame, text_col: str = "text") -> DataFrame:
+def write_order(mix: DataFrame, text_col: str = "text", length_col: str = "n_chars") -> DataFrame:
     """One row per copy of :func:`plan_mix`, by shard and shuffled inside each.
 
-    A copy taken in part has the first words of its text, white space between them unchanged.
+    A copy taken in part has the first words of its text, white space between them unchanged, and
+    its length in ``length_col`` if there is such a column.
     """
     rows = mix.select("*", F.inline("copies")).drop("copies", "target", "source_size", "taken")
     part = F.array_join(F.slice(F.regexp_extract_all(text_col, F.lit(rf"[\x20\x09-\x0D]*{WORD}"), F.lit(0)),
                                 F.lit(1), F.col("words").cast("int")), "")
-    return (rows.withColumn(text_col, F.when(F.col("words") < F.col("size"), part).otherwise(F.col(text_col)))
+    cut = F.col("words") < F.col("size")
+    rows = rows.withColumn(text_col, F.when(cut, part).otherwise(F.col(text_col)))
+    if length_col in rows.columns:
+        length = F.length(text_col).cast(rows.schema[length_col].dataType)
+        rows = rows.withColumn(length_col, F.when(cut, length).otherwise(F.col(length_col)))
+    return (rows
             .drop("size").repartition("shard").sortWithinPartitions("shard", "place").drop("place"))

@@ -27,7 +27,7 @@ def shared_line_removal(spark: SparkSession, data_dir: str) -> DataFrame:
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words of every document a mix takes that gives sources the weights 1, 2, 3 in turn."""
     docs = read_table(spark, data_dir, "documents").select("doc_id", "source", "text")
-    return mixing.plan_mix(docs, weights=(1, 2, 3), max_repeats=3).select(
+    return mixing.plan_mix(docs, weights=(1, 2, 3), max_repeats=3, whole=True).select(
         "doc_id", "size", "source_size", "target", "taken")
 
 

@@ -111,6 +111,21 @@ def test_mix_reaches_targets_exactly(spark):
     assert mixing.plan_mix(table(spark, [])).count() == 0
 
 
+def test_mix_takes_whole_documents(spark):
+    rows = [(i, prose(i, 1 + i % 60), "en", "abc"[i % 3]) for i in range(300)] + [(1000, prose(5, 9000), "en", "a"), (1001, prose(6, 70000), "en", "d")]
+    mix = mixing.plan_mix(table(spark, rows), shards=4, whole=True)
+    found = mix.collect()
+    for source in "abc":
+        own = [r for r in found if r.source == source]
+        assert abs(sum(r.taken for r in own) - own[0].target) <= max(r.size for r in own) / 2 + 0.5
+        assert all(c.words == r.size for r in own for c in r.copies)
+    alone = next(r for r in found if r.source == "d")
+    assert 0 < alone.taken < alone.size / 2 and abs(alone.taken - alone.target) <= 0.5
+    written = mixing.write_order(mix).collect()
+    texts = {i: t for i, t, *_ in rows}
+    assert all(r.n_chars == len(r.text) and (r.source == "d" or r.text == texts[r.doc_id]) for r in written)
+
+
 def test_secrets_against_regular_expressions(spark):
     # All credentials are invented for this test.
     key = "0f" * 15
