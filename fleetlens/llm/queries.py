@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetlens.llm import (decontaminate, html_text, language, line_dedup, mixing, quality, secrets, simhash, toxicity,
-                           vector_dedup)
+from fleetlens.llm import (chat, decontaminate, html_text, importance, language, line_dedup, merkle, mixing, quality, secrets,
+                           simhash, toxicity, vector_dedup)
 from fleetlens.llm.labels import labelled_documents
 from fleetlens.sources.tables import read_table
 
@@ -92,3 +92,39 @@ def near_duplicate_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
 def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document that holds a benchmark item, with the item."""
     return decontaminate.find_benchmark_items(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark"))
+
+
+def verified_manifest(docs: DataFrame, received: dict) -> DataFrame:
+    """Every document's place in the corpus manifest, and whether what was received of it leads to the same root.
+
+    ``received`` names the columns whose received values stand in other columns of ``docs``.
+    """
+    fields = ["doc_id", "source", "lang", "n_chars", "text"]
+    docs = docs.withColumn("received_leaf", merkle.row_digest([received.get(f, f) for f in fields]))
+    manifest = merkle.build_manifest(docs, fields, group_col="lang", order_col="doc_id", keep=["doc_id", "received_leaf"])
+    return manifest.select("doc_id", "leaf", "subroot", "root", merkle.proof_digest().alias("proof_sha256"),
+                           merkle.fold("received_leaf").alias("folded_root")).withColumn("verified", F.col("folded_root") == F.col("root"))
+
+
+def chat_digests(conversations: DataFrame) -> DataFrame:
+    """What the training windows of each conversation say when they are read back: sizes and digests.
+
+    A digest needs a conversation's text in one piece, so conversations meet here as wholes.
+    """
+    windows = chat.format_chats(conversations).select(
+        "conv_id", "block", "window", F.length("text").cast("long").alias("chars"), chat.read_targets().alias("learned"),
+        F.slice(chat.read_turns(), F.col("repeated") + 1, F.size(chat.read_turns())).alias("turns"))
+    said = F.array_join(F.transform("turns", lambda t: F.concat(t["role"], F.lit("\n"), t["text"], F.lit("\n"))), "")
+    pieces = windows.select("conv_id", F.struct("block", "window", said.alias("said"), F.array_join("learned", "").alias("learned"),
+                                                F.size("turns").alias("turns"), "chars").alias("piece"))
+    whole = pieces.groupBy("conv_id").agg(F.sort_array(F.collect_list("piece")).alias("pieces"), F.sum("piece.turns").alias("n_turns"),
+                                          F.sum("piece.chars").alias("formatted_chars"))
+    learned = F.array_join("pieces.learned", "")
+    return whole.select("conv_id", "n_turns", F.sha2(F.array_join("pieces.said", ""), 256).alias("turns_sha256"),
+                        F.length(learned).cast("long").alias("loss_chars"), F.sha2(learned, 256).alias("loss_sha256"), "formatted_chars")
+
+
+def benchmark_like_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A tenth of the corpus, drawn towards the word distribution of the benchmark's texts."""
+    drawn = importance.resample(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark"))
+    return drawn.select("doc_id", "n_features", "weight", "score", "rank")
