@@ -136,35 +136,6 @@ def attach_group_stat(df: DataFrame, keys: list, col: str, agg: str = "max", nam
     return df.withColumn(name or f"{agg}_{col}", fn(F.col(q(col))).over(Window.partitionBy(*keys)))
 
 
-def asof_backward(left: DataFrame, right: DataFrame, keys: list, left_ts: str, right_ts: str,
-                  values: list, inclusive: bool = True, right_order: list | None = None,
-                  prefix: str = "") -> DataFrame:
-    """For each left row, the latest right row with ``right_ts <= left_ts`` (``<`` unless inclusive).
-
-    Implemented as a union and a running ``last(ignorenulls)`` window per key:
-    one sort per key, linear in the rows, with no range join.  Among right rows
-    at one time the last in ``right_order`` wins.  Adds ``values`` and
-    ``right_ts`` (prefixed) to the left rows; null when nothing precedes.
-    """
-    right_order = right_order or []
-    side = 1 if inclusive else -1
-    rstruct = F.struct(*[F.col(v).alias(v) for v in values], F.col(right_ts).alias("__rt"))
-    r2 = right.select(*keys, F.col(right_ts).alias("__t"), F.lit(0).alias("__side"),
-                      *[F.col(c).alias(f"__o{i}") for i, c in enumerate(right_order)],
-                      rstruct.alias("__r"), F.lit(False).alias("__left"))
-    l2 = left.withColumns({"__t": F.col(left_ts), "__side": F.lit(side), "__left": F.lit(True)})
-    u = l2.unionByName(r2, allowMissingColumns=True)
-    order = [F.col("__t"), F.col("__side")] + [F.col(f"__o{i}") for i in range(len(right_order))]
-    w = (Window.partitionBy(*keys).orderBy(*order)
-         .rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    u = u.withColumn("__m", F.last(F.col("__r"), ignorenulls=True).over(w))
-    return u.filter(F.col("__left")).select(
-        *[F.col(q(c)) for c in left.columns],
-        *[F.col(f"__m.{v}").alias(prefix + v) for v in values],
-        F.col("__m.__rt").alias(prefix + right_ts),
-    )
-
-
 def forecast_vs_actual(forecast: DataFrame, actual: DataFrame, keys: list, matched_only: bool = False) -> DataFrame:
     return forecast.join(actual, on=keys, how="inner" if matched_only else "left")
 

@@ -12,7 +12,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from fleetlens.operators.relational import asof_backward, match_terms
+from fleetlens.operators.asof import asof_backward
+from fleetlens.operators.relational import match_terms
 from fleetlens.sources.tables import read_table
 
 # Watchlist terms, in priority order (first match wins).

@@ -9,7 +9,7 @@ from pyspark.ml import PipelineModel
 from pyspark.sql import functions as F
 
 from fleetlens.functions import columns
-from fleetlens.operators import evaluate, forecast, models, relational, timeseries
+from fleetlens.operators import asof, evaluate, forecast, models, timeseries
 from fleetlens.session import new_output_path
 
 
@@ -56,7 +56,7 @@ def test_cross_entropy_and_future_frame(spark):
 def test_as_of_and_fills_keep_keys_apart(spark):
     left = spark.createDataFrame([(1, 5), (2, 5)], "k long, t long")
     right = spark.createDataFrame([(1, 3, "x"), (1, 5, "y"), (2, 6, "z")], "k long, t2 long, v string")
-    out = {r["k"]: r["v"] for r in relational.asof_backward(left, right, ["k"], "t", "t2", ["v"]).collect()}
+    out = {r["k"]: r["v"] for r in asof.asof_backward(left, right, ["k"], "t", "t2", ["v"]).collect()}
     assert out == {1: "y", 2: None}
     df = spark.createDataFrame([(1, 1, 1.0), (1, 2, None), (2, 1, None)], "k long, t long, v double")
     filled = {(r["k"], r["t"]): r["v"] for r in timeseries.forward_fill(df, ["k"], "t", ["v"]).collect()}
