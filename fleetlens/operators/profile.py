@@ -27,8 +27,8 @@ def to_long(df: DataFrame, cols: list, ids: list | None = None, name: str = "col
     return src.unpivot(ids or [], cols, name, value) if ids else src.unpivot([], cols, name, value)
 
 
-def exact_quantiles(long_df: DataFrame, group: str, value: str, qs: list) -> DataFrame:
-    """Exact quantiles ``(group, q, quantile)`` with linear interpolation at position ``q * (n - 1)``.
+def _value_ranks(long_df: DataFrame, group: str, value: str) -> DataFrame:
+    """Distinct non-null values with the rows ``__n`` that have them, the rows ``__end`` up to them and the group's ``__total``.
 
     Equal values are counted first, so a column that is mostly zeros holds one
     row for them.  The distinct values are range-partitioned and stored with
@@ -42,7 +42,22 @@ def exact_quantiles(long_df: DataFrame, group: str, value: str, qs: list) -> Dat
         group, "__part", F.sum("__size").over(Window.partitionBy(group)).alias("__total"),
         (F.sum("__size").over(Window.partitionBy(group).orderBy("__part")) - F.col("__size")).alias("__before"))
     running = F.sum("__n").over(Window.partitionBy(group, "__part").orderBy(value))
-    ranked = parts.join(offsets, [group, "__part"]).withColumn("__end", F.col("__before") + running)
+    return parts.join(offsets, [group, "__part"]).withColumn("__end", F.col("__before") + running)
+
+
+def smallest_reaching(long_df: DataFrame, group: str, value: str, parts: int = 10) -> DataFrame:
+    """``(group, cuts)``: for k = 1 to parts - 1 the smallest value with at least k / parts of the non-null values at or below it."""
+    ranked = _value_ranks(long_df, group, value)
+    steps = F.filter(F.lit(list(range(1, parts))), lambda k: (F.col("__end") * parts >= k * F.col("__total")) & (
+        (F.col("__end") - F.col("__n")) * parts < k * F.col("__total")))
+    found = ranked.select(group, value, F.explode(steps).alias("k"))
+    return found.groupBy(group).agg(F.sort_array(F.collect_list(F.struct("k", value))).alias("cuts")).select(
+        group, F.col(f"cuts.{value}").alias("cuts"))
+
+
+def exact_quantiles(long_df: DataFrame, group: str, value: str, qs: list) -> DataFrame:
+    """Exact quantiles ``(group, q, quantile)`` with linear interpolation at position ``q * (n - 1)``."""
+    ranked = _value_ranks(long_df, group, value)
 
     def holds(rank):
         return (rank >= F.col("__end") - F.col("__n")) & (rank < F.col("__end"))

@@ -6,7 +6,7 @@ curve of acting on its scores.
 
 from __future__ import annotations
 
-from pyspark.ml import Pipeline, PipelineModel
+from pyspark.ml import Pipeline
 from pyspark.ml.classification import GBTClassifier
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -14,8 +14,9 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from fleetlens.operators import evaluate, prepare, profile
-from fleetlens.session import materialize, model_path, new_output_path, saved_model
+from fleetlens.session import materialize, new_output_path
 from fleetlens.sources.files import libsvm_line, write_training_csv
+from fleetlens.sources.models import Bundle, find_bundle, save_bundle
 from fleetlens.sources.tables import read_table
 
 KEY = "account_id"
@@ -135,36 +136,36 @@ def json_instance_batches(spark: SparkSession, data_dir: str, size: int = 500) -
 
 # --- model and costs -------------------------------------------------------------------------
 
-def churn_model(spark: SparkSession, data_dir: str):
-    """Fit the boosted churn classifier on the training split; returns (model, rows, names)."""
-    rows, names = encoded(spark, data_dir)
-    rows = materialize(rows.withColumn("vec", array_to_vector(F.transform("features", lambda v: F.coalesce(v, F.lit(0.0))))))
-    train = rows.filter(F.col("split") == "train").withColumn("label_d", F.col("label").cast("double"))
+def churn_bundle(rows: DataFrame, names: list) -> Bundle:
+    """Fit the boosted churn classifier on the training split of encoded rows and save it with its feature names."""
+    train = with_vector(rows.filter(F.col("split") == "train")).withColumn("label_d", F.col("label").cast("double"))
     gbt = GBTClassifier(featuresCol="vec", labelCol="label_d", maxDepth=5, stepSize=0.2, subsamplingRate=0.8,
                         maxIter=100, seed=SEED)
-    model = Pipeline(stages=[gbt]).fit(train)
-    return model, rows, names
+    return save_bundle("churn_boosted", Pipeline(stages=[gbt]).fit(train), rows.filter(F.col("split") == "train"), names)
+
+
+def with_vector(rows: DataFrame) -> DataFrame:
+    return rows.withColumn("vec", array_to_vector(F.transform("features", lambda v: F.coalesce(v, F.lit(0.0)))))
 
 
 def churn_model_cost(spark: SparkSession, data_dir: str) -> DataFrame:
     """Boosted churn classifier, test scores and the cost of acting above each cutoff."""
-    model, rows, _ = churn_model(spark, data_dir)
-    base = new_output_path(spark, "churn_model")
-    write_training_csv(rows.select("split", "label", "features"), base + "/training")
-    path = model_path(spark, "churn_boosted", data_dir)
-    model.write().overwrite().save(path)
-    scored = PipelineModel.load(path).transform(rows.filter(F.col("split") == "test"))
+    rows, names = encoded(spark, data_dir)
+    rows = materialize(rows)
+    write_training_csv(rows.select("split", "label", "features"), new_output_path(spark, "churn_model") + "/training")
+    scored = churn_bundle(rows, names).model.transform(with_vector(rows.filter(F.col("split") == "test")))
     scored = scored.withColumn("score", vector_to_array("probability")[1])
     return evaluate.cost_curve(scored, "label", "score")
 
 
 def churn_feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Features of the saved boosted churn model ranked by importance, descending."""
-    _, names = encoded(spark, data_dir)
-    model = saved_model(spark, model_path(spark, "churn_boosted", data_dir), lambda: churn_model(spark, data_dir)[0])
-    imp = model.stages[-1].featureImportances.toArray().tolist()
+    rows, names = encoded(spark, data_dir)
+    rows = materialize(rows)
+    bundle = find_bundle(spark, "churn_boosted", rows.filter(F.col("split") == "train")) or churn_bundle(rows, names)
+    imp = bundle.model.stages[-1].featureImportances.toArray().tolist()
     total = sum(imp) or 1.0
-    df = spark.createDataFrame([(n, float(v) / total) for n, v in zip(names, imp)], "feature string, importance double")
+    df = spark.createDataFrame([(n, float(v) / total) for n, v in zip(bundle.features, imp)], "feature string, importance double")
     return df.withColumn("rank", F.row_number().over(
         Window.orderBy(F.col("importance").desc(), F.col("feature").asc())).cast("int"))
 

@@ -12,7 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetlens.operators import evaluate, prepare, profile
-from fleetlens.session import materialize, model_path, new_output_path, saved_model, write_report
+from fleetlens.session import materialize, write_report
+from fleetlens.sources.models import Bundle, find_bundle, save_bundle
 from fleetlens.sources.tables import read_table
 
 KEY = "run_id"
@@ -59,27 +60,22 @@ def labelled_runs(spark: SparkSession, data_dir: str) -> DataFrame:
     return prepare.split_random(df, KEY, [0.8, 0.2], ["train", "test"], seed=SEED)
 
 
-def train_anomaly_model(spark: SparkSession, data_dir: str):
-    """Fit on the training split and save the bundle at its stable location; returns (path, split rows)."""
-    data = materialize(labelled_runs(spark, data_dir))
-    model = anomaly_pipeline().fit(data.filter(F.col("split") == "train"))
-    path = model_path(spark, "drilling_anomaly", data_dir)
-    model.write().overwrite().save(path)
-    return path, data
+def train_anomaly_model(data: DataFrame) -> Bundle:
+    """Fit on the training split and save the bundle."""
+    train = data.filter(F.col("split") == "train")
+    return save_bundle("drilling_anomaly", anomaly_pipeline().fit(train), train, MEASURES)
 
 
-def anomaly_bundle(spark: SparkSession, data_dir: str) -> str:
-    """Path of the saved anomaly bundle, training it first if there is none."""
-    path = model_path(spark, "drilling_anomaly", data_dir)
-    saved_model(spark, path, lambda: anomaly_pipeline().fit(
-        materialize(labelled_runs(spark, data_dir)).filter(F.col("split") == "train")))
-    return path
+def anomaly_bundle(spark: SparkSession, data_dir: str) -> Bundle:
+    """The saved anomaly bundle of these runs, trained first if there is none."""
+    data = materialize(labelled_runs(spark, data_dir))
+    return find_bundle(spark, "drilling_anomaly", data.filter(F.col("split") == "train")) or train_anomaly_model(data)
 
 
 def drilling_anomaly_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     """Dense anomaly network: trained, saved, reloaded and used to score the held-out runs."""
-    path, data = train_anomaly_model(spark, data_dir)
-    model = PipelineModel.load(path)
+    data = materialize(labelled_runs(spark, data_dir))
+    model = train_anomaly_model(data).model
     scored = materialize(score(model, data.filter(F.col("split") == "test")).select(
         KEY, "has_anomaly", "predicted", "probability"))
     write_report(drilling_test_metrics(scored), "drilling_anomaly_metrics")

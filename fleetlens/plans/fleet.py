@@ -17,6 +17,7 @@ from fleetlens.sources.tables import SENSORS, nan_to_null, read_table
 KEYS = ["machine_id"]
 ERROR_CODES = ["error1", "error2", "error3", "error4", "error5"]
 COMPONENTS = ["comp1", "comp2", "comp3", "comp4"]
+MODELS = ["model1", "model2", "model3", "model4"]
 FAILURE_CLASSES = ["none", "comp1", "comp2", "comp3", "comp4"]
 FEATURE_NAMES = ([f"{s}_mean_3h" for s in SENSORS] + [f"{s}_sd_3h" for s in SENSORS]
                  + [f"{s}_mean_24h" for s in SENSORS] + [f"{s}_std_24h" for s in SENSORS])

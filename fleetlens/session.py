@@ -165,30 +165,3 @@ def write_report(df, name: str) -> str:
     path = new_output_path(df.sparkSession, name)
     df.coalesce(1).write.mode("error").json(path)
     return path
-
-
-def path_exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
-
-
-def model_path(spark: SparkSession, name: str, data_dir: str) -> str:
-    """Stable location of a model bundle trained on ``data_dir`` by this library version,
-    so a scoring job finds the bundle its training job saved."""
-    import hashlib
-
-    from fleetlens import __version__
-
-    location = data_dir if ":/" in data_dir else os.path.abspath(data_dir)
-    key = hashlib.sha1(f"{location}|{__version__}".encode()).hexdigest()[:16]
-    return f"{work_dir(spark)}/fleetlens/models/{name}-{key}"
-
-
-def saved_model(spark: SparkSession, path: str, fit):
-    """Load the ``PipelineModel`` at ``path``; if there is none, fit one, save it there and load it."""
-    from pyspark.ml import PipelineModel
-
-    if not path_exists(spark, path):
-        fit().write().overwrite().save(path)
-    return PipelineModel.load(path)

@@ -52,6 +52,7 @@ CASES = [
     (devices.geotagged_detections, "geotagged_detections"),
     (drilling.drilling_minmax_scaled, "drilling_minmax_scaled"),
     (embeddings.embedding_top_class, "embedding_top_class"),
+    (fleet_models.model_input_drift, "model_input_drift"),
     (fleet_models.telemetry_external_scoring, "telemetry_external_scoring"),
     (reliability.fleet_pewma_changepoints, "fleet_pewma_changepoints"),
     (reliability.error_warning_value, "error_warning_value"),
@@ -72,7 +73,7 @@ ODD_CASES = [c for c in CASES if c[1] in {
     "clean_telemetry", "failure_features", "telemetry_quality_report", "hours_to_failure", "pewma_scores", "sensor_profile",
     "error_type_counts", "churn_histograms", "churn_crosstab", "usage_profile", "air_quality_clean",
     "air_box_stats", "air_pair_density", "device_message_triage", "geotagged_detections", "embedding_top_class",
-    "telemetry_external_scoring", "fleet_pewma_changepoints", "error_warning_value", "component_survival_curve", "machine_daily_log",
+    "telemetry_external_scoring", "model_input_drift", "fleet_pewma_changepoints", "error_warning_value", "component_survival_curve", "machine_daily_log",
     "drilling_anomaly_causes", "light_command_response"}]
 
 

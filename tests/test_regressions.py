@@ -6,7 +6,6 @@ from pyspark.sql import functions as F
 
 from fleetlens.functions.columns import minmax
 from fleetlens.plans import air, devices
-from fleetlens.session import model_path
 from fleetlens.sources import files
 
 
@@ -33,9 +32,3 @@ def test_first_weeks_serve_as_lags(spark, sf001):
     series = air.weekly_series(spark, sf001)
     assert weeks.count() == series.count() + 4 * weeks.select("station_id").distinct().count()
     assert series.agg(F.min("position")).first()[0] == 0
-
-
-def test_models_of_remote_data_are_found_from_any_folder(spark, tmp_path, monkeypatch):
-    before = model_path(spark, "m", "hdfs://store/data")
-    monkeypatch.chdir(tmp_path)
-    assert model_path(spark, "m", "hdfs://store/data") == before
