@@ -43,6 +43,11 @@ def epoch_seconds_exact(col) -> Column:
     return (_c(col) - epoch_lit()).cast("decimal(20,6)").cast("double")
 
 
+def epoch_micros(col) -> Column:
+    """Whole microseconds since the epoch of a ``timestamp_ntz``."""
+    return ((_c(col) - epoch_lit()).cast("decimal(20,6)") * 1_000_000).cast("long")
+
+
 def from_epoch_seconds(secs) -> Column:
     """``timestamp_ntz`` at a whole number of seconds after the epoch."""
     return F.timestamp_add("SECOND", _c(secs).cast("long"), epoch_lit())

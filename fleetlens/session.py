@@ -11,6 +11,7 @@ from __future__ import annotations
 import os
 import tempfile
 import uuid
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -131,8 +132,24 @@ def materialize(df):
     return spark.read.parquet(path)
 
 
-class lean_planning:
-    """Context manager that turns off the optimizer's constraint propagation.
+@contextmanager
+def settings(spark: SparkSession, values: dict):
+    """Session settings for the work inside the block."""
+    before = {k: spark.conf.get(k, None) for k in values}
+    for k, v in values.items():
+        spark.conf.set(k, v)
+    try:
+        yield
+    finally:
+        for k, v in before.items():
+            if v is None:
+                spark.conf.unset(k)
+            else:
+                spark.conf.set(k, v)
+
+
+def lean_planning(spark: SparkSession):
+    """A block in which the optimizer does not propagate constraints.
 
     Constraint propagation only infers extra filters; on wide plans with many
     window columns, joins and unions it can take longer than the job itself,
@@ -140,24 +157,7 @@ class lean_planning:
     plans run them inside this block and materialize the result before
     leaving, so the setting only affects their own planning.
     """
-
-    KEY = "spark.sql.constraintPropagation.enabled"
-
-    def __init__(self, spark: SparkSession):
-        self.spark = spark
-        self.previous = None
-
-    def __enter__(self):
-        self.previous = self.spark.conf.get(self.KEY, None)
-        self.spark.conf.set(self.KEY, "false")
-        return self
-
-    def __exit__(self, *exc):
-        if self.previous is None:
-            self.spark.conf.unset(self.KEY)
-        else:
-            self.spark.conf.set(self.KEY, self.previous)
-        return False
+    return settings(spark, {"spark.sql.constraintPropagation.enabled": "false"})
 
 
 def write_report(df, name: str) -> str:

@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from fleetlens.functions.columns import epoch_lit, epoch_micros
+
 
 def file_stream(spark: SparkSession, path: str, schema: T.StructType, files_per_trigger: int = 1) -> DataFrame:
     """Parquet files landing under ``path`` (any depth), oldest first, a few files per micro-batch."""
@@ -27,9 +30,14 @@ def run_available(writer, checkpoint: str):
 
 
 def event_time(df: DataFrame, ts: str, name: str = "__event_time") -> DataFrame:
-    """Add a zoned ``TIMESTAMP`` copy of a ``timestamp_ntz`` column for watermarks.
+    """Add a zoned copy of a ``timestamp_ntz`` column, which watermarks and windows need.
 
-    Watermarks need a zoned timestamp; the copy is the same wall-clock time in
-    the session zone (the jobs pin the session zone to UTC).
+    It is the instant at which clocks in UTC show this time, whatever the session's zone, so
+    windows of whole hours begin on whole hours.
     """
-    return df.withColumn(name, df[ts].cast("timestamp"))
+    return df.withColumn(name, F.timestamp_micros(epoch_micros(ts)))
+
+
+def wall_time(col: str) -> Column:
+    """The ``timestamp_ntz`` that an :func:`event_time` stands for."""
+    return F.timestamp_add("MICROSECOND", F.unix_micros(col), epoch_lit())

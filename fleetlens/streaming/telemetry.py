@@ -7,20 +7,20 @@ seen by 73 hours (readings arrive up to 72 hours late).
 
 from __future__ import annotations
 
-import json
 import math
 
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupStateTimeout
+from pyspark.sql.streaming import StatefulProcessor
 
+from fleetlens.functions.columns import epoch_lit, epoch_micros
 from fleetlens.operators import maintenance
 from fleetlens.operators.anomaly import PewmaState
 from fleetlens.plans import fleet
-from fleetlens.session import materialize, ship_package
+from fleetlens.session import settings, ship_package
 from fleetlens.sources.tables import SCHEMAS, SENSORS, nan_to_null
-from fleetlens.streaming.common import batch_folder, event_time, file_stream, run_available
+from fleetlens.streaming.common import batch_folder, event_time, file_stream, run_available, wall_time
 
 KEYS = ["machine_id", "reading_time"]
 LATENESS = "73 hours"
@@ -39,56 +39,29 @@ def _order_struct():
     return F.struct(*order, *[F.col(v).alias(v) for v in SENSORS], F.col("received_at").alias("received_at"))
 
 
-def _path_exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
+def append_batch(batch: DataFrame, batch_id: int, out: str) -> None:
+    """Add one micro-batch to the clean table: its winning reading and row count per machine and time.
 
-
-def merge_batch(spark: SparkSession, batch: DataFrame, batch_id: int, table: str, quarantine: str) -> None:
-    """Upsert one micro-batch into the clean table keyed by (machine, time).
-
-    Latest received wins (then the smallest values); ``n_copies`` adds up.
-    Each row remembers the last batch applied to it, so a replayed batch is not
-    counted twice.  Only the reading months the batch touches are rewritten.
+    Every batch has a folder of its own and nothing else is touched, so a stop at any point loses
+    nothing and a replayed batch replaces itself.  Only valid rows can win, but every row counts; a
+    key seen only in invalid rows keeps a null winner until a valid row arrives.
     """
     _good, bad = maintenance.split_all_null(batch, SENSORS)
-    bad.write.mode("overwrite").parquet(batch_folder(quarantine, batch_id))
-    # Only valid rows can win, but every row counts; a key seen only in invalid rows
-    # keeps a null winner until a valid row arrives.
-    valid = maintenance.any_value(SENSORS)
-    fresh = batch.groupBy(*KEYS).agg(F.max(F.when(valid, _order_struct())).alias("best"),
-                                     F.count(F.lit(1)).alias("n_copies")) \
-        .withColumn("applied", F.lit(batch_id).cast("long"))
-    fresh = materialize(fresh.withColumn("reading_month", F.date_format("reading_time", "yyyy-MM")))
-    if _path_exists(spark, table):
-        months = fresh.select("reading_month").distinct()
-        current = spark.read.parquet(table).join(months, "reading_month", "left_semi")
-        current = current.select(*KEYS, F.when(F.col("received_at").isNotNull(), _order_struct()).alias("best"),
-                                 "n_copies", "applied", "reading_month")
-        done = current.filter(F.col("applied") >= batch_id).select(*KEYS)
-        fresh = fresh.join(done, KEYS, "left_anti")
-        combined = current.unionByName(fresh)
-    else:
-        combined = fresh
-    merged = combined.groupBy(*KEYS, "reading_month").agg(
-        F.max("best").alias("best"), F.sum("n_copies").alias("n_copies"), F.max("applied").alias("applied"))
-    merged = materialize(merged.select(*KEYS, *[F.col(f"best.{v}").alias(v) for v in SENSORS],
-                                       F.col("best.received_at").alias("received_at"), "n_copies", "applied",
-                                       "reading_month"))
-    (merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("reading_month").parquet(table))
+    bad.write.mode("overwrite").parquet(batch_folder(out + "/quarantine", batch_id))
+    best = F.max(F.when(maintenance.any_value(SENSORS), _order_struct()))
+    fresh = batch.groupBy(*KEYS).agg(best.alias("best"), F.count(F.lit(1)).alias("n_copies"))
+    fresh.write.mode("overwrite").parquet(batch_folder(out + "/clean", batch_id))
 
 
 def run_ingest(spark: SparkSession, source: str, out: str, checkpoint: str) -> None:
-    def sink(df: DataFrame, batch_id: int) -> None:
-        merge_batch(spark, df, batch_id, out + "/clean", out + "/quarantine")
-
-    run_available(readings(spark, source).writeStream.foreachBatch(sink), checkpoint)
+    run_available(readings(spark, source).writeStream.foreachBatch(lambda df, batch_id: append_batch(df, batch_id, out)), checkpoint)
 
 
 def read_clean(spark: SparkSession, out: str) -> DataFrame:
-    return spark.read.parquet(out + "/clean").filter(F.col("received_at").isNotNull()).select(*fleet.CLEAN_COLUMNS)
+    """The clean table: of all batches' readings of a machine and time the latest received, then that with the smallest values."""
+    merged = spark.read.parquet(out + "/clean").groupBy(*KEYS).agg(F.max("best").alias("best"), F.sum("n_copies").alias("n_copies"))
+    return merged.filter("best is not null").select(*KEYS, *[f"best.{c}" for c in [*SENSORS, "received_at"]], "n_copies").select(
+        *fleet.CLEAN_COLUMNS)
 
 
 # --- live window statistics ----------------------------------------------------------------
@@ -101,8 +74,7 @@ def window_stats(df: DataFrame, width_hours: int, slide_hours: int | None = None
         aggs += [F.avg(s).alias(f"{s}_mean"), F.stddev_samp(s).alias(f"{s}_std")]
     g = df.groupBy("machine_id", w.alias("w")).agg(*aggs)
     return g.select("machine_id", F.lit(width_hours).cast("int").alias("width_hours"),
-                    F.col("w.start").cast("timestamp_ntz").alias("window_start"),
-                    F.col("w.end").cast("timestamp_ntz").alias("window_end"), "n",
+                    wall_time("w.start").alias("window_start"), wall_time("w.end").alias("window_end"), "n",
                     *[c for s in SENSORS for c in (f"{s}_mean", f"{s}_std")])
 
 
@@ -124,99 +96,81 @@ def read_window_stats(spark: SparkSession, out: str) -> DataFrame:
 
 # --- PEWMA with per-machine state ------------------------------------------------------------
 
-PEWMA_OUTPUT = ("machine_id long, reading_time timestamp_ntz, value double, mean double, std double, "
-                "flag boolean, dropped long")
-PEWMA_STATE = "n long, mean double, var double, last_released long, pending string"
+HOUR = 3_600_000_000
+ROCKS_DB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+SCORES = "machine_id long, at long, value double, mean double, std double, flag boolean"
+WAITING = "readings array<struct<at:long,received:long,volt:double,rotate:double,pressure:double,vibration:double>>"
 
 
-def _better(a, b) -> bool:
-    """Whether candidate a beats b: later received, then smaller values (nulls last)."""
-    def key(c):
-        recv, vals = c
-        return (-recv, *[(v is None, v if v is not None else 0.0) for v in vals])
-    return key(a) < key(b)
+def _rank(reading: tuple) -> tuple:
+    """The smallest wins among readings of one time: latest received, then smallest values, nulls last."""
+    return (-reading[1], *[(v is None, v or 0.0) for v in reading[2:]])
 
 
-def pewma_state_function(warmup: int = 20, alpha: float = 0.99, beta: float = 0.5, z: float = 4.0):
-    """Per-machine function for ``applyInPandasWithState``.
+class PewmaProcessor(StatefulProcessor):
+    """PEWMA of each machine's vibration as readings arrive.
 
-    New readings wait in a per-machine buffer (the best row per reading time)
-    until the watermark passes them, then feed the recurrence in reading-time
-    order.  Readings behind the watermark on arrival are dropped and counted
-    in a row with a null reading time.
+    Readings wait in the machine's state, one entry for each hour, until the watermark has passed
+    the hour.  A timer then takes the hour's readings in order of time into the running mean and
+    variance, so a batch reads and writes only the hours that it touches.
     """
 
-    def fn(key, pdfs, state):
-        machine = int(key[0])
-        if state.exists:
-            n, mean, var, last_rel, pending = state.get
-            buf = {int(t): (c[0], c[1]) for t, c in json.loads(pending).items()}
-        else:
-            n, mean, var, last_rel, buf = 0, 0.0, 0.0, None, {}
-        wm_us = int(state.getCurrentWatermarkMs()) * 1000
-        dropped = 0
-        if not state.hasTimedOut:
-            for pdf in pdfs:
-                if pdf.empty:
-                    continue
-                ts = pdf["reading_time"].astype("datetime64[us]").astype("int64").tolist()
-                rs = pdf["received_at"].astype("datetime64[us]").astype("int64").tolist()
-                cols = [pdf[s].tolist() for s in SENSORS]
-                for i, t in enumerate(ts):
-                    if (wm_us > 0 and t < wm_us) or (last_rel is not None and t <= last_rel):
-                        dropped += 1
-                        continue
-                    vals = [None if (v is None or (isinstance(v, float) and math.isnan(v))) else float(v)
-                            for v in (c[i] for c in cols)]
-                    if all(v is None for v in vals):
-                        continue
-                    cand = (int(rs[i]), vals)
-                    if t not in buf or _better(cand, buf[t]):
-                        buf[t] = cand
-        st = PewmaState(n, mean, var)
-        out_t, out_v, out_m, out_s, out_f = [], [], [], [], []
-        for t in sorted(x for x in buf if wm_us > 0 and x < wm_us):
-            _recv, vals = buf.pop(t)
-            last_rel = t
-            x = vals[3]
-            if x is None:
+    def __init__(self, warmup: int = 20, alpha: float = 0.99, beta: float = 0.5, z: float = 4.0):
+        self.settings, self.z = (warmup, alpha, beta), z
+
+    def init(self, handle) -> None:
+        self.handle = handle
+        self.series = handle.getValueState("series", "n long, mean double, var double")
+        self.waiting = handle.getMapState("waiting", "hour long", WAITING)
+
+    def handleInputRows(self, key, rows, timerValues):
+        hours: dict[int, list] = {}
+        for pdf in rows:
+            pdf = pdf[["at", "received", *SENSORS]].dropna(subset=SENSORS, how="all")
+            for at, received, *values in pdf.itertuples(index=False, name=None):
+                hours.setdefault(at // HOUR, []).append((at, received, *[None if math.isnan(v) else float(v) for v in values]))
+        for hour, fresh in hours.items():
+            known = self.waiting.getValue((hour,)) if self.waiting.containsKey((hour,)) else None
+            best: dict[int, tuple] = {}
+            for reading in [*([tuple(r) for r in known[0]] if known else []), *fresh]:
+                at = reading[0]
+                best[at] = min(best.get(at, reading), reading, key=_rank)
+            self.waiting.updateValue((hour,), ([best[at] for at in sorted(best)],))
+            self.handle.registerTimer((hour + 1) * HOUR // 1000)
+        return iter(())
+
+    def handleExpiredTimer(self, key, timerValues, expiredTimerInfo):
+        hour = expiredTimerInfo.getExpiryTimeInMs() * 1000 // HOUR - 1
+        state = PewmaState(*self.series.get()) if self.series.exists() else PewmaState()
+        out = []
+        for at, *_, value in self.waiting.getValue((hour,))[0]:
+            if value is None:
                 continue
-            st.update(x, warmup, alpha, beta)
-            sd = math.sqrt(st.var)
-            out_t.append(t)
-            out_v.append(x)
-            out_m.append(st.mean)
-            out_s.append(sd)
-            out_f.append(x < st.mean - z * sd or x > st.mean + z * sd)
-        state.update((st.n, st.mean, st.var, last_rel,
-                      json.dumps({str(t): [c[0], c[1]] for t, c in buf.items()})))
-        if buf:
-            state.setTimeoutTimestamp(max(min(buf) // 1000 + 1, wm_us // 1000 + 1))
-        rows = pd.DataFrame({
-            "machine_id": [machine] * len(out_t),
-            "reading_time": pd.to_datetime(out_t, unit="us"),
-            "value": out_v, "mean": out_m, "std": out_s, "flag": out_f, "dropped": [0] * len(out_t)})
-        if dropped:
-            rows = pd.concat([rows, pd.DataFrame({
-                "machine_id": [machine], "reading_time": pd.to_datetime([None]), "value": [None], "mean": [None],
-                "std": [None], "flag": [None], "dropped": [dropped]})], ignore_index=True)
-        yield rows
-
-    return fn
+            state.update(value, *self.settings)
+            std = math.sqrt(state.var)
+            out.append((int(key[0]), at, value, state.mean, std, abs(value - state.mean) > self.z * std))
+        self.waiting.removeKey((hour,))
+        self.series.update((state.n, state.mean, state.var))
+        yield pd.DataFrame(out, columns=["machine_id", "at", "value", "mean", "std", "flag"])
 
 
 def run_pewma(spark: SparkSession, source: str, out: str, checkpoint: str) -> None:
+    """Append scores once the watermark has passed them, and how many rows of this run came too late for that."""
     ship_package(spark)
     base = event_time(readings(spark, source), "reading_time").withWatermark("__event_time", LATENESS)
-    scored = base.groupBy("machine_id").applyInPandasWithState(
-        pewma_state_function(), PEWMA_OUTPUT, PEWMA_STATE, "append", GroupStateTimeout.EventTimeTimeout)
-    run_available(scored.writeStream.format("parquet").option("path", out).outputMode("append"), checkpoint)
+    rows = base.select("machine_id", "__event_time", epoch_micros("reading_time").alias("at"), epoch_micros("received_at").alias("received"), *SENSORS)
+    scored = rows.groupBy("machine_id").transformWithStateInPandas(PewmaProcessor(), SCORES, "append", "EventTime")
+    with settings(spark, {"spark.sql.streaming.stateStore.providerClass": ROCKS_DB, "spark.sql.streaming.numRecentProgressUpdates": "1000000"}):
+        query = run_available(scored.writeStream.format("parquet").option("path", out + "/scores").outputMode("append"), checkpoint)
+    late = sum(operator.numRowsDroppedByWatermark for progress in query.recentProgress for operator in progress.stateOperators)
+    spark.createDataFrame([(str(query.runId), late)], "run string, dropped long").coalesce(1).write.mode("append").parquet(out + "/late")
 
 
 def read_pewma(spark: SparkSession, out: str) -> DataFrame:
-    return spark.read.parquet(out).filter(F.col("reading_time").isNotNull()).select(
-        "machine_id", "reading_time", "value", "mean", "std", "flag")
+    time = F.timestamp_add("MICROSECOND", F.col("at"), epoch_lit())
+    return spark.read.parquet(out + "/scores").select("machine_id", time.alias("reading_time"), "value", "mean", "std", "flag")
 
 
 def dropped_late(spark: SparkSession, out: str) -> int:
-    return int(spark.read.parquet(out).agg(F.sum("dropped")).first()[0] or 0)
+    """Readings of all runs that arrived behind the watermark."""
+    return int(spark.read.parquet(out + "/late").agg(F.sum("dropped")).first()[0] or 0)
