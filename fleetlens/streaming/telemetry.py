@@ -96,7 +96,7 @@ def read_window_stats(spark: SparkSession, out: str) -> DataFrame:
 
 # --- PEWMA with per-machine state ------------------------------------------------------------
 
-HOUR = 3_600_000_000
+DAY = 86_400_000_000
 ROCKS_DB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 SCORES = "machine_id long, at long, value double, mean double, std double, flag boolean"
 WAITING = "readings array<struct<at:long,received:long,volt:double,rotate:double,pressure:double,vibration:double>>"
@@ -110,9 +110,10 @@ def _rank(reading: tuple) -> tuple:
 class PewmaProcessor(StatefulProcessor):
     """PEWMA of each machine's vibration as readings arrive.
 
-    Readings wait in the machine's state, one entry for each hour, until the watermark has passed
-    the hour.  A timer then takes the hour's readings in order of time into the running mean and
-    variance, so a batch reads and writes only the hours that it touches.
+    Readings wait in the machine's state, one entry for each day, so a batch writes only the days
+    that it touches.  A timer at the earliest one goes off once the watermark has passed it, and
+    all readings that the watermark has passed then go into the running mean and variance in order
+    of time.
     """
 
     def __init__(self, warmup: int = 20, alpha: float = 0.99, beta: float = 0.5, z: float = 4.0):
@@ -121,37 +122,50 @@ class PewmaProcessor(StatefulProcessor):
     def init(self, handle) -> None:
         self.handle = handle
         self.series = handle.getValueState("series", "n long, mean double, var double")
-        self.waiting = handle.getMapState("waiting", "hour long", WAITING)
+        self.waiting = handle.getMapState("waiting", "day long", WAITING)
+
+    def wake_at(self, earliest: int) -> None:
+        self.handle.registerTimer(earliest // 1000 + 1)
 
     def handleInputRows(self, key, rows, timerValues):
-        hours: dict[int, list] = {}
+        days: dict[int, list] = {}
         for pdf in rows:
             pdf = pdf[["at", "received", *SENSORS]].dropna(subset=SENSORS, how="all")
             for at, received, *values in pdf.itertuples(index=False, name=None):
-                hours.setdefault(at // HOUR, []).append((at, received, *[None if math.isnan(v) else float(v) for v in values]))
-        for hour, fresh in hours.items():
-            known = self.waiting.getValue((hour,)) if self.waiting.containsKey((hour,)) else None
+                days.setdefault(at // DAY, []).append((at, received, *[None if math.isnan(v) else float(v) for v in values]))
+        for day, fresh in days.items():
+            known = self.waiting.getValue((day,))
             best: dict[int, tuple] = {}
             for reading in [*([tuple(r) for r in known[0]] if known else []), *fresh]:
                 at = reading[0]
                 best[at] = min(best.get(at, reading), reading, key=_rank)
-            self.waiting.updateValue((hour,), ([best[at] for at in sorted(best)],))
-            self.handle.registerTimer((hour + 1) * HOUR // 1000)
+            self.waiting.updateValue((day,), ([best[at] for at in sorted(best)],))
+        if days:
+            self.wake_at(min(reading[0] for reading in days[min(days)]))
         return iter(())
 
     def handleExpiredTimer(self, key, timerValues, expiredTimerInfo):
-        hour = expiredTimerInfo.getExpiryTimeInMs() * 1000 // HOUR - 1
+        passed = timerValues.getCurrentWatermarkInMs() * 1000
         state = PewmaState(*self.series.get()) if self.series.exists() else PewmaState()
         out = []
-        for at, *_, value in self.waiting.getValue((hour,))[0]:
-            if value is None:
+        for day, readings_of_day in sorted((day, list(found)) for (day,), (found,) in self.waiting.iterator()):
+            later = [r for r in readings_of_day if r[0] >= passed]
+            for at, *_, value in readings_of_day[:len(readings_of_day) - len(later)]:
+                if value is None:
+                    continue
+                state.update(value, *self.settings)
+                std = math.sqrt(state.var)
+                out.append((int(key[0]), at, value, state.mean, std, abs(value - state.mean) > self.z * std))
+            if not later:
+                self.waiting.removeKey((day,))
                 continue
-            state.update(value, *self.settings)
-            std = math.sqrt(state.var)
-            out.append((int(key[0]), at, value, state.mean, std, abs(value - state.mean) > self.z * std))
-        self.waiting.removeKey((hour,))
-        self.series.update((state.n, state.mean, state.var))
-        yield pd.DataFrame(out, columns=["machine_id", "at", "value", "mean", "std", "flag"])
+            if len(later) < len(readings_of_day):
+                self.waiting.updateValue((day,), ([tuple(r) for r in later],))
+            self.wake_at(later[0][0])
+            break
+        if out:
+            self.series.update((state.n, state.mean, state.var))
+            yield pd.DataFrame(out, columns=["machine_id", "at", "value", "mean", "std", "flag"])
 
 
 def run_pewma(spark: SparkSession, source: str, out: str, checkpoint: str) -> None:
