@@ -22,13 +22,19 @@ UNREAD = {"head", "script", "style", "noscript", "template", "svg", "iframe", "o
 #: Page furniture.
 FURNITURE = {"nav", "footer", "aside", "menu", "dialog"}
 ROLES = {"navigation", "banner", "contentinfo", "complementary", "search", "dialog", "alert", "menu", "menubar"}
-#: Words that mark furniture in a class or id, unless one of the others shows that it holds the page's content.
+#: Words that mark furniture in a class or id.
 MARKS = {"ad", "ads", "advert", "adverts", "advertisement", "advertising", "sponsor", "sponsored", "promo", "banner", "cookie",
          "cookies", "consent", "gdpr", "notice", "notices", "sidebar", "widget", "menu", "nav", "navbar", "navigation",
          "breadcrumb", "breadcrumbs", "footer", "header", "masthead", "comment", "comments", "respond", "disqus", "related",
          "share", "sharing", "social", "newsletter", "subscribe", "popup", "modal", "login", "signup", "search"}
-CONTENT = {"has", "with", "no", "wrap", "wrapper", "content", "main", "article", "post", "entry", "body", "page", "container",
-           "layout", "text", "story"}
+#: Words of a class that is about furniture without being any, as in ``has-sidebar``.
+ABOUT = {"has", "with", "no", "without"}
+#: What a header or footer can belong to instead of the page, and what can hold it all, as in ``content-sidebar-wrap``.
+CONTENT = {"content", "main", "article", "post", "entry", "page", "story"}
+HOLDERS = {"wrap", "wrapper", "container", "layout"}
+#: Marks that an article's section can also be about; there an id with such a word is only an anchor.
+TOPICS = {"search", "social", "share", "sharing", "login", "signup", "notice", "notices", "consent", "cookie", "cookies", "gdpr",
+          "menu", "newsletter", "advertising", "sponsor", "banner", "navigation", "related", "promo"}
 LINES = {"address", "article", "aside", "blockquote", "body", "center", "dd", "details", "dialog", "div", "dl", "dt", "fieldset",
          "figcaption", "figure", "footer", "form", "h1", "h2", "h3", "h4", "h5", "h6", "header", "hr", "html", "li", "main",
          "menu", "nav", "ol", "p", "pre", "section", "summary", "table", "caption", "tr", "ul"}
@@ -45,9 +51,22 @@ SENTENCE_ENDS = ".!?:\u2026\u3002\uff01\uff1f"
 _TOKEN = re.compile(
     r"<!--.*?(?:-->|\Z)|<(script|style|textarea|title)\b.*?(?:</\1\s*>|\Z)"
     r"""|<(/?)([a-z][^\s/>]*+)((?:[^>"']++|"[^"<]*+"|'[^'<]*+'|["'])*+)>|<[!?][^>]*>|</?[a-z!][^<>]*\Z""", re.I | re.S)
-_NAMES = re.compile(r"""\b(class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
+_ATTRIBUTE = re.compile(r"""([^\s=/"'>]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+)))?""")
 _LETTER = re.compile(r"\w")
-_HIDDEN = re.compile(r"""(?:^|\s)hidden(?:\s|=|/|$)|display\s*:\s*none|aria-hidden\s*=\s*["']?true""", re.I)
+_UNSEEN = re.compile(r"display\s*:\s*none", re.I)
+
+
+def _is_mark(name: str, anchor: bool) -> bool:
+    """Whether a class, or an id, says that its element is furniture."""
+    words = re.split(r"[-_]+", name)
+    marks = MARKS.intersection(words)
+    if anchor:
+        marks -= TOPICS
+    if not marks or ABOUT.intersection(words):
+        return False
+    if marks <= {"header", "footer"} and CONTENT.intersection(words):
+        return False
+    return not (words[0] in CONTENT and words[-1] in HOLDERS)
 
 
 def _furniture(tag: str, attributes: str, inside: bool) -> str:
@@ -57,19 +76,16 @@ def _furniture(tag: str, attributes: str, inside: bool) -> str:
     kind = "form" if tag == "form" else ""
     if not attributes or tag in ("html", "body", "main", "article"):
         return kind
-    if _HIDDEN.search(attributes):
+    values = {name.lower(): "".join(value) for name, *value in reversed(_ATTRIBUTE.findall(attributes))}
+    if "hidden" in values or values.get("aria-hidden", "").lower() == "true" or _UNSEEN.search(values.get("style", "")):
         return "furniture"
-    for name, *values in _NAMES.findall(attributes):
-        for value in "".join(values).lower().split():
-            if name.lower() == "role":
-                if value in ROLES:
-                    return "furniture"
-                kind = "form" if value == "form" else kind
-            else:
-                words = set(re.split(r"[-_]+", value))
-                if words & MARKS and not words & CONTENT:
-                    return "named"
-    return kind
+    roles = values.get("role", "").lower().split()
+    if ROLES.intersection(roles):
+        return "furniture"
+    if any(_is_mark(x, False) for x in values.get("class", "").lower().split()) or any(
+            _is_mark(x, inside) for x in values.get("id", "").lower().split()):
+        return "named"
+    return "form" if "form" in roles else kind
 
 
 @dataclass
