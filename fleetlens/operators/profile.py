@@ -11,6 +11,8 @@ from __future__ import annotations
 
 import math
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -184,35 +186,73 @@ def histogram(df: DataFrame, cols: list, bins: int = 30, by: str | None = None,
     return out.select("column", "grp", "bin", "lower", "upper", "count", dens.alias("density"))
 
 
+def co_moments(df: DataFrame, cols: list) -> DataFrame:
+    """``a, b, n, mean_a, mean_b, c_aa, c_bb, c_ab`` for every unordered pair of columns, from the rows that have both.
+
+    ``c_`` are sums of products of deviations from the means.  Each partition works out its own from
+    Arrow batches, one matrix product each, and hands on a row per pair.  Deviations are taken from
+    means, never as differences of large sums, so values that are large and vary little keep
+    their digits.  ``a`` and ``b`` are positions in ``cols``; NaN and infinite values count as missing.
+    """
+    k = len(cols)
+    ia, ib = np.triu_indices(k)
+
+    def run(batches):
+        n, mean, co = np.zeros((k, k)), np.zeros((k, k)), np.zeros((3, k, k))
+        for batch in batches:
+            x = np.column_stack([batch.column(i).to_numpy(zero_copy_only=False).astype(float) for i in range(k)])
+            known = np.isfinite(x)
+            if not known.any():
+                continue
+            m = known.astype(float)
+            # Deviations from a value near all means; mean[i, j] is the mean of column i over the rows that have i and j.
+            near = np.where(known, x, 0).sum(0) / np.maximum(m.sum(0), 1)
+            d = np.where(known, x - near, 0)
+            rows = m.T @ m
+            some = np.maximum(rows, 1)
+            off = (d.T @ m) / some
+            squares = (d * d).T @ m - rows * off * off
+            fresh = np.stack([squares, squares.T, d.T @ d - rows * off * off.T])
+            shift = near[:, None] + off - mean
+            total = np.maximum(n + rows, 1)
+            co += fresh + np.stack([shift * shift, shift.T * shift.T, shift * shift.T]) * (n * rows / total)
+            mean += shift * rows / total
+            n += rows
+        yield pa.RecordBatch.from_arrays([pa.array(v) for v in (
+            ia, ib, n[ia, ib].astype(np.int64), mean[ia, ib], mean.T[ia, ib], *(c[ia, ib] for c in co))], names)
+
+    names = ["a", "b", "n", "mean_a", "mean_b", "c_aa", "c_bb", "c_ab"]
+    parts = df.select(*[F.col(q(c)).cast("double").alias(f"c{i}") for i, c in enumerate(cols)]).mapInArrow(
+        run, "a long, b long, n long, mean_a double, mean_b double, c_aa double, c_bb double, c_ab double")
+    # Merged around the first partition's means, then moved to the common ones.
+    pair = Window.partitionBy("a", "b")
+    base = F.max_by(F.struct("mean_a", "mean_b"), "n").over(pair)
+    moved = materialize(parts).withColumn("base", base).withColumns({
+        "da": F.col("mean_a") - F.col("base.mean_a"), "db": F.col("mean_b") - F.col("base.mean_b")})
+    merged = moved.groupBy("a", "b").agg(
+        F.sum("n").alias("n"), F.first("base").alias("base"), F.sum(F.col("n") * F.col("da")).alias("sa"), F.sum(F.col("n") * F.col("db")).alias("sb"),
+        *[F.sum(F.col(c) + F.col("n") * F.col(x) * F.col(y)).alias(c) for c, x, y in (("c_aa", "da", "da"), ("c_bb", "db", "db"), ("c_ab", "da", "db"))])
+    some = F.greatest("n", F.lit(1))
+    return merged.select(
+        "a", "b", "n", (F.col("base.mean_a") + F.col("sa") / some).alias("mean_a"), (F.col("base.mean_b") + F.col("sb") / some).alias("mean_b"),
+        *[(F.col(c) - F.col(x) * F.col(y) / some).alias(c) for c, x, y in (("c_aa", "sa", "sa"), ("c_bb", "sb", "sb"), ("c_ab", "sa", "sb"))])
+
+
 def correlation_matrix(df: DataFrame, cols: list) -> DataFrame:
     """Pairwise-complete Pearson correlation for every ordered pair, with its row count.
 
-    Each row is expanded to one ``(pair, x, y)`` row per unordered column pair
-    where both values are present; one grouped aggregation (partial
-    aggregation before the shuffle) computes the co-moment sums per pair.  The
-    result is mirrored so ``r(a, b) == r(b, a)`` exactly and ``r(a, a) == 1``.
+    ``r(a, b) == r(b, a)`` and ``r(a, a) == 1`` exactly; it is null with fewer than two rows or
+    where a column does not vary.
     """
-    pairs = [(i, j) for i in range(len(cols)) for j in range(i, len(cols))]
-    structs = [F.struct(F.lit(k).alias("p"), F.col(q(cols[i])).cast("double").alias("x"),
-                        F.col(q(cols[j])).cast("double").alias("y")) for k, (i, j) in enumerate(pairs)]
-    long = df.select(F.inline(F.array(*structs))).filter(F.col("x").isNotNull() & F.col("y").isNotNull())
-    agg = long.groupBy("p").agg(F.count(F.lit(1)).alias("n"), F.regr_sxx("y", "x").alias("sxx"),
-                                F.regr_syy("y", "x").alias("syy"), F.regr_sxy("y", "x").alias("sxy"))
-    ia = F.element_at(F.array(*[F.lit(i) for i, _ in pairs]), F.col("p") + 1)
-    ja = F.element_at(F.array(*[F.lit(j) for _, j in pairs]), F.col("p") + 1)
     names = F.array(*[F.lit(c) for c in cols])
-    ok = (F.col("n") >= 2) & (F.col("sxx") > 0) & (F.col("syy") > 0)
-    r = F.when(ia == ja, F.lit(1.0)).otherwise(
-        F.least(F.lit(1.0), F.greatest(F.lit(-1.0), F.col("sxy") / F.sqrt(F.col("sxx") * F.col("syy")))))
-    one = agg.select(F.element_at(names, ia + 1).alias("col_a"), F.element_at(names, ja + 1).alias("col_b"),
-                     F.col("n").cast("long").alias("n"), F.when(ok, r).alias("r"))
-    mirrored = one.filter(F.col("col_a") != F.col("col_b")).select(
-        F.col("col_b").alias("col_a"), F.col("col_a").alias("col_b"), "n", "r")
-    # Pairs where no row has both values still appear, with n = 0.
-    grid = df.sparkSession.createDataFrame([(cols[i], cols[j]) for i in range(len(cols)) for j in range(len(cols))],
-                                           "col_a string, col_b string")
-    out = grid.join(one.unionByName(mirrored), ["col_a", "col_b"], "left")
-    return out.select("col_a", "col_b", F.coalesce("n", F.lit(0).cast("long")).alias("n"), "r")
+    varies = (F.col("n") >= 2) & (F.col("c_aa") > 0) & (F.col("c_bb") > 0)
+    r = F.when(F.col("a") == F.col("b"), F.lit(1.0)).otherwise(
+        F.least(F.lit(1.0), F.greatest(F.lit(-1.0), F.col("c_ab") / (F.sqrt("c_aa") * F.sqrt("c_bb")))))
+    one = co_moments(df, cols).select("a", "b", F.get(names, F.col("a").cast("int")).alias("col_a"), F.get(names, F.col("b").cast("int")).alias("col_b"),
+                                      "n", F.when(varies, r).alias("r"))
+    both = F.when(F.col("a") == F.col("b"), F.array(F.struct("col_a", "col_b"))).otherwise(
+        F.array(F.struct("col_a", "col_b"), F.struct(F.col("col_b").alias("col_a"), F.col("col_a").alias("col_b"))))
+    return one.select(F.inline(both), "n", "r")
 
 
 def box_stats(df: DataFrame, cols: list) -> DataFrame:

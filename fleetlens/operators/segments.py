@@ -15,6 +15,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from fleetlens.operators.profile import co_moments
 from fleetlens.operators.relational import q
 
 
@@ -82,20 +83,11 @@ def names_by_size(df: DataFrame, cols: list, centres: list, prefix: str = "Clust
 
 def pca_axes(df: DataFrame, cols: list, k: int = 2):
     """(means, axes): top-k unit eigenvectors of the covariance matrix, each signed so its
-    largest-magnitude loading is positive.  The d x d co-moment sums are one aggregation."""
-    d = len(cols)
-    aggs = [F.count(F.lit(1)).alias("n")] + [F.sum(F.col(q(c)).cast("double")).alias(f"s{i}") for i, c in enumerate(cols)]
-    for i in range(d):
-        for j in range(i, d):
-            aggs.append(F.sum(F.col(q(cols[i])).cast("double") * F.col(q(cols[j])).cast("double")).alias(f"p{i}_{j}"))
-    r = df.agg(*aggs).first()
-    n = r["n"]
-    mean = np.array([r[f"s{i}"] / n for i in range(d)])
-    cov = np.zeros((d, d))
-    for i in range(d):
-        for j in range(i, d):
-            v = (r[f"p{i}_{j}"] - n * mean[i] * mean[j]) / max(n - 1, 1)
-            cov[i, j] = cov[j, i] = v
+    largest-magnitude loading is positive.  Only the d x d co-moments reach the driver."""
+    mean, cov = np.zeros(len(cols)), np.zeros((len(cols), len(cols)))
+    for r in co_moments(df, cols).collect():
+        mean[r.a], mean[r.b] = r.mean_a, r.mean_b
+        cov[r.a, r.b] = cov[r.b, r.a] = r.c_ab / max(r.n - 1, 1)
     vals, vecs = np.linalg.eigh(cov)
     order = np.argsort(vals)[::-1][:k]
     axes = []
