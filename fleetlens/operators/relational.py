@@ -130,6 +130,24 @@ def merge_timelines(a: DataFrame, b: DataFrame, keys: list, fill=0) -> DataFrame
     return out.na.fill(fill, subset=value_cols) if fill is not None else out
 
 
+def align_columns(frames: list, keys: list) -> DataFrame:
+    """The columns of any number of frames side by side where their keys are equal.
+
+    The rows are those of a chain of full joins: a key that a frame lacks gives nulls there, repeated
+    keys multiply, and null keys match nothing.  All frames are dealt by key once, whatever their
+    number.  Rows of one key meet in one task.  Columns other than the keys must have different names.
+    """
+    parts = [f.select(*[F.col(q(k)) for k in keys], F.struct(*[F.col(q(c)) for c in f.columns if c not in keys]).alias(f"__{i}"))
+             for i, f in enumerate(frames)]
+    rows = append_rows(parts)
+    unmatched = reduce(lambda a, b: a | b, [F.col(q(k)).isNull() for k in keys])
+    rows = rows.withColumn("__alone", F.when(unmatched, F.monotonically_increasing_id()))
+    out = rows.groupBy(*[F.col(q(k)) for k in keys], "__alone").agg(*[F.collect_list(f"__{i}").alias(f"__{i}") for i in range(len(frames))])
+    for i in range(len(frames)):
+        out = out.withColumn(f"__{i}", F.explode_outer(f"__{i}"))
+    return out.select(*[F.col(q(k)) for k in keys], *[F.col(f"__{i}").getField(c).alias(c) for i, f in enumerate(frames) for c in f.columns if c not in keys])
+
+
 def attach_group_stat(df: DataFrame, keys: list, col: str, agg: str = "max", name: str | None = None) -> DataFrame:
     """Aggregate per group and attach the value to every row (no join)."""
     fn = getattr(F, agg)

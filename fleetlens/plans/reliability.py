@@ -8,7 +8,9 @@ from pyspark.sql import functions as F
 
 from fleetlens.functions.columns import add_hours, elapsed, ntz_lit
 from fleetlens.operators import anomaly
+from fleetlens.operators.asof import asof_backward
 from fleetlens.plans import fleet
+from fleetlens.session import materialize
 from fleetlens.sources.tables import SENSORS, read_table
 
 
@@ -58,7 +60,7 @@ def error_warning_value(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def component_lives(maint: DataFrame, failures: DataFrame) -> DataFrame:
-    """``(component, age_days, failed)``: one row per installed component, up to its replacement or the end of the logs.
+    """``machine_id, component, installed_at, age_days, failed, running`` for each installed component, up to its replacement or the end of the logs.
 
     A replacement within 24 hours of a failure is that failure's repair and no installation of its own.
     """
@@ -72,13 +74,13 @@ def component_lives(maint: DataFrame, failures: DataFrame) -> DataFrame:
     installed = failed.withColumn("failed", F.lit(True)).unionByName(planned.withColumn("failed", F.lit(False)))
     following = Window.partitionBy(*key).orderBy("at")
     until = F.coalesce(F.lead("at").over(following), ntz_lit(end).cast("timestamp_ntz"))
-    return installed.select("component", elapsed("at", until, "days", truncate=True).alias("age_days"),
-                            F.coalesce(F.lead("failed").over(following), F.lit(False)).alias("failed"))
+    return installed.select(*key, F.col("at").alias("installed_at"), elapsed("at", until, "days", truncate=True).alias("age_days"),
+                            F.coalesce(F.lead("failed").over(following), F.lit(False)).alias("failed"),
+                            F.lead("at").over(following).isNull().alias("running"))
 
 
-def component_survival_curve(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Kaplan-Meier share of each component type still working by days since installation."""
-    lives = component_lives(read_table(spark, data_dir, "maint_log"), read_table(spark, data_dir, "failure_log"))
+def survival_by_age(lives: DataFrame) -> DataFrame:
+    """Kaplan-Meier share of each component type still working, at each age at which one failed."""
     ages = lives.groupBy("component", "age_days").agg(F.count("*").alias("lives"), F.count_if("failed").alias("failures"))
     by_age = Window.partitionBy("component").orderBy("age_days")
     at_risk = ages.withColumn("at_risk", F.sum("lives").over(by_age.rowsBetween(0, Window.unboundedFollowing)))
@@ -86,6 +88,46 @@ def component_survival_curve(spark: SparkSession, data_dir: str) -> DataFrame:
     return at_risk.filter("failures > 0").select("component", "age_days", "at_risk", "failures", survival.alias("survival"))
 
 
+def component_survival_curve(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Kaplan-Meier share of each component type still working by days since installation."""
+    return survival_by_age(component_lives(read_table(spark, data_dir, "maint_log"), read_table(spark, data_dir, "failure_log")))
+
+
+def component_failure_risk(spark: SparkSession, data_dir: str, days: int = 30) -> DataFrame:
+    """Chance that each component now installed fails within the next ``days``, given its age."""
+    lives = materialize(component_lives(read_table(spark, data_dir, "maint_log"), read_table(spark, data_dir, "failure_log")))
+    curve = survival_by_age(lives).select("component", F.col("age_days").alias("listed"), "survival")
+    out = lives.filter("running").withColumn("later", F.col("age_days") + days)
+    for age, prefix in (("age_days", "now_"), ("later", "then_")):
+        out = asof_backward(out, curve, ["component"], age, "listed", ["survival"], prefix=prefix, stretch=365)
+    still = F.coalesce("then_survival", F.lit(1.0)) / F.coalesce("now_survival", F.lit(1.0))
+    return out.select("machine_id", "component", "installed_at", "age_days",
+                      F.when(F.col("now_survival") == 0, 0.0).otherwise(1 - still).alias("risk_30d"))
+
+
+def fleet_reliability(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean time between failures per machine model and component; a null stands for all of them.
+
+    Components of a machine that fail at one time are one failure in the totals over components.
+    """
+    observed = read_table(spark, data_dir, "telemetry").groupBy("machine_id").agg(
+        F.min("reading_time").alias("start"), F.max("reading_time").alias("end"))
+    fleet_machines = observed.join(read_table(spark, data_dir, "machines").select("machine_id", "model"), "machine_id")
+    fleet_machines = materialize(fleet_machines.withColumn("hours", elapsed("start", "end")))
+    failed = materialize(read_table(spark, data_dir, "failure_log").distinct().join(fleet_machines, "machine_id").filter(
+        "failure_time > start and failure_time < end").select("machine_id", "failure_time", "model", F.col("failure").alias("component")))
+    sizes = fleet_machines.cube("model").agg(F.count("*").alias("machines"), F.sum("hours").alias("observed_hours"))
+    components = failed.cube("component").agg(F.count("*")).select("component").union(
+        spark.createDataFrame([(None,)], "component string")).distinct()
+    counts = failed.cube("model", "component").agg(F.count_distinct("machine_id", "failure_time").alias("failures"))
+    # One row per model meets one row per component: the result has exactly these pairs.
+    pairs, c = sizes.crossJoin(components).alias("p"), counts.alias("c")
+    out = pairs.join(c, F.col("p.model").eqNullSafe(F.col("c.model")) & F.col("p.component").eqNullSafe(F.col("c.component")), "left")
+    failures = F.coalesce("failures", F.lit(0).cast("long"))
+    return out.select("p.model", "p.component", "machines", "observed_hours", failures.alias("failures"),
+                      F.try_divide("observed_hours", failures).alias("mtbf_hours"))
+
+
 def machine_daily_log(spark: SparkSession, data_dir: str) -> DataFrame:
     """One record per machine and day with any reading, error, replacement or failure.
 

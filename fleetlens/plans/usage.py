@@ -115,3 +115,19 @@ def usage_segment_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     pred = model.transform(data.filter(F.col("split") == "test"))
     arr = F.array(*[F.lit(x) for x in names])
     return pred.select("customer_id", "segment", F.element_at(arr, F.col("prediction").cast("int") + 1).alias("predicted"))
+
+
+def device_type_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Share of customers who still use a type of device, by months since they first used it."""
+    month = F.trunc(F.to_date("started_at"), "month")
+    used = materialize(read_table(spark, data_dir, "home_usage").filter("interaction = 'use' and seconds > 0").select(
+        "customer_id", "device_type", month.alias("month")).distinct())
+    first = F.min("month").over(Window.partitionBy("customer_id", "device_type"))
+    cohort = ["device_type", "first_month"]
+    later = F.months_between("month", "first_month").cast("int")
+    active = used.withColumn("first_month", first).groupBy(*cohort, later.alias("months_later")).agg(F.count("*").alias("active"))
+    newest = used.agg(F.max("month")).first()[0]
+    months = F.sequence(F.lit(0), F.months_between(F.lit(newest).cast("date"), "first_month").cast("int"))
+    grid = active.filter("months_later = 0").select(*cohort, F.col("active").alias("customers"), F.explode(months).alias("months_later"))
+    out = grid.join(active, [*cohort, "months_later"], "left").na.fill(0, ["active"])
+    return out.select(*cohort, "months_later", "customers", "active", (F.col("active") / F.col("customers")).alias("retention"))

@@ -9,7 +9,7 @@ from pyspark.ml import PipelineModel
 from pyspark.sql import functions as F
 
 from fleetlens.functions import columns
-from fleetlens.operators import asof, evaluate, forecast, models, timeseries
+from fleetlens.operators import asof, evaluate, forecast, models, relational, timeseries
 from fleetlens.session import new_output_path
 
 
@@ -90,3 +90,14 @@ def test_tensor_examples_round_trip(spark):
     vals = np.frombuffer(r["feature_raw"], dtype="<f8")
     assert (r["timestep"], r["fshape"], r["label"]) == (2, 2, 7)
     assert vals[:3].tolist() == [1.0, 2.0, 3.0] and np.isnan(vals[3])
+
+
+def test_aligned_frames_equal_a_chain_of_full_joins(spark):
+    a = spark.createDataFrame([(1, "x", 1), (1, "x", 2), (2, "y", 3), (None, "y", 4)], "k long, `l m` string, a int")
+    b = spark.createDataFrame([(1, "x", 10), (3, "z", 11), (None, "y", 12)], "k long, `l m` string, b int")
+    c = spark.createDataFrame([(1, "x", 20), (1, "x", 20), (3, "z", None), (2, "q", 22)], "k long, `l m` string, `c.d` int")
+    keys = ["k", "l m"]
+    chain = a.join(b, keys, "full").join(c, keys, "full")
+    found = relational.align_columns([a, b, c], keys)
+    assert found.columns == chain.columns
+    assert sorted(map(str, found.collect())) == sorted(map(str, chain.collect()))

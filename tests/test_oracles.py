@@ -57,6 +57,9 @@ CASES = [
     (reliability.fleet_pewma_changepoints, "fleet_pewma_changepoints"),
     (reliability.error_warning_value, "error_warning_value"),
     (reliability.component_survival_curve, "component_survival_curve"),
+    (reliability.component_failure_risk, "component_failure_risk"),
+    (reliability.fleet_reliability, "fleet_reliability"),
+    (usage.device_type_retention, "device_type_retention"),
     (reliability.machine_daily_log, "machine_daily_log"),
     (drilling.drilling_anomaly_causes, "drilling_anomaly_causes"),
     (devices.light_command_response, "light_command_response"),
@@ -73,7 +76,8 @@ ODD_CASES = [c for c in CASES if c[1] in {
     "clean_telemetry", "failure_features", "telemetry_quality_report", "hours_to_failure", "pewma_scores", "sensor_profile",
     "error_type_counts", "churn_histograms", "churn_crosstab", "usage_profile", "air_quality_clean",
     "air_box_stats", "air_pair_density", "device_message_triage", "geotagged_detections", "embedding_top_class",
-    "telemetry_external_scoring", "model_input_drift", "fleet_pewma_changepoints", "error_warning_value", "component_survival_curve", "machine_daily_log",
+    "telemetry_external_scoring", "model_input_drift", "fleet_pewma_changepoints", "error_warning_value", "component_survival_curve", "component_failure_risk", "fleet_reliability",
+    "device_type_retention", "machine_daily_log",
     "drilling_anomaly_causes", "light_command_response"}]
 
 
