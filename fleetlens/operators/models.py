@@ -8,6 +8,8 @@ Inputs are materialized first so iterative solvers read stored rows.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import (
     GBTClassifier,
@@ -18,7 +20,7 @@ from pyspark.ml.classification import (
 )
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.regression import AFTSurvivalRegression, GBTRegressor
+from pyspark.ml.regression import AFTSurvivalRegression, GBTRegressor, LinearRegression
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -123,3 +125,22 @@ def kmeans_elbow(df: DataFrame, features: list, ks=range(2, 11), seed: int = 1)
 def kmeans(df: DataFrame, features: list, k: int = 3, seed: int = 1):
     """MLlib k-means pipeline (for scoring new rows with ``transform``)."""
     return _pipeline(features, KMeans(k=k, seed=seed)).fit(_assembled(df, features, None))
+
+
+def fit_least_absolute(df: DataFrame, label: str, reg: float = 0.0, floor: float = 1e-2, steps: int = 15, features: str = "features"):
+    """A linear model with the least mean absolute error plus ``reg`` times half its squared standardized weights.
+
+    It is found by repeated weighted least squares.  Each step is one pass over the rows in which a
+    row weighs the inverse of its last error, so its squared error counts as an absolute one; errors
+    below ``floor`` weigh no more than that.
+    """
+    error = F.abs(F.col(label) - F.col("prediction"))
+    rows, scale, last, model = df.withColumn("__weight", F.lit(1.0)), 1.0, math.inf, None
+    for _ in range(steps):
+        model = LinearRegression(featuresCol=features, labelCol=label, weightCol="__weight", regParam=reg / scale, solver="normal").fit(rows)
+        rows = model.transform(df).withColumn("__weight", 1 / F.greatest(error, F.lit(floor)))
+        mean, scale = rows.agg(F.avg(error), F.avg("__weight")).first()
+        if abs(last - mean) <= 1e-5 * mean:
+            break
+        last, rows = mean, rows.drop("prediction")
+    return model

@@ -13,6 +13,7 @@ from pyspark.sql import types as T
 
 from fleetlens.functions.columns import inverse_minmax, timestamp_from_parts
 from fleetlens.operators import evaluate, forecast, prepare, profile, timeseries
+from fleetlens.operators.models import fit_least_absolute
 from fleetlens.session import materialize, new_output_path, ship_package, write_report
 from fleetlens.sources.tables import read_table
 
@@ -118,7 +119,7 @@ def naive_forecast_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def weekly_pm25_linear_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Best of 32 robust (near-absolute loss) linear forecasters on lags, trend and season;
+    """Best of 32 absolute-loss linear forecasters on lags, trend and season;
     one-step and recursive forecasts of the test weeks."""
     ship_package(spark)
     series = weekly_means(spark, data_dir)
@@ -134,12 +135,10 @@ def weekly_pm25_linear_forecast(spark: SparkSession, data_dir: str) -> DataFrame
     if train.isEmpty() or valid.isEmpty():
         return spark.createDataFrame([], f"{KEY} long, week_start timestamp_ntz, actual double, one_step double, "
                                          "recursive double")
-    lr = LinearRegression(featuresCol="features", labelCol="actual", loss="huber", maxIter=60, tol=1e-6)
-    grid = [{lr.regParam: r, lr.epsilon: e} for r in (0.0, 1e-4, 1e-3, 1e-2, 0.03, 0.1, 0.3, 1.0)
-            for e in (1.01, 1.1, 1.35, 2.0)]
+    grid = [(reg, floor) for reg in (1e-3, 1e-2, 0.03, 0.1, 0.3, 1.0, 3.0, 10.0) for floor in (0.001, 0.01, 0.1, 1.0)]
 
-    def fit_one(params):
-        model = lr.copy(params).fit(train)
+    def fit_one(setting):
+        model = fit_least_absolute(train, "actual", *setting)
         mae = model.transform(valid).select(F.avg(F.abs(F.col("actual") - F.col("prediction")))).first()[0]
         return (float("inf") if mae is None else mae), model
 
