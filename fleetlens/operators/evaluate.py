@@ -9,6 +9,8 @@ and only the bounded count table is combined afterwards.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -238,15 +240,15 @@ def backtest(folded: DataFrame, fit, actual: str, labels: list, predicted: str =
 
     ``folded`` carries ``fold`` and ``role`` (see ``prepare.backtest_folds``);
     ``fit(train)`` returns a function ``DataFrame -> DataFrame`` adding
-    ``predicted``.  Output: fold plus the class-report rows of that fold.
+    ``predicted``.  Output: the class-report rows of every fold, in order; a fold without training
+    or test rows has the report of no predictions.
     """
-    out = None
-    folds = sorted(r[0] for r in folded.select("fold").distinct().collect())
-    for k in folds:
-        part = folded.filter(F.col("fold") == k)
-        train, test = part.filter(F.col("role") == "train"), part.filter(F.col("role") == "test")
+    reports = []
+    for k in sorted(r[0] for r in folded.select("fold").distinct().collect()):
+        train, test = (folded.filter((F.col("fold") == k) & (F.col("role") == role)) for role in ("train", "test"))
         if train.isEmpty() or test.isEmpty():
-            continue
-        rep = class_report(fit(train)(test), actual, predicted, labels).withColumn("fold", F.lit(k))
-        out = rep if out is None else out.unionByName(rep)
-    return out
+            pred = test.limit(0).withColumn(predicted, F.col(actual))
+        else:
+            pred = fit(train)(test)
+        reports.append(class_report(pred, actual, predicted, labels).withColumn("fold", F.lit(k)))
+    return reduce(DataFrame.unionByName, reports)

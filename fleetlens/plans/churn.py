@@ -15,7 +15,7 @@ from pyspark.sql import types as T
 
 from fleetlens.operators import evaluate, prepare, profile
 from fleetlens.session import materialize, new_output_path
-from fleetlens.sources.files import libsvm_line, write_training_csv
+from fleetlens.sources.files import libsvm_line, shard_count, write_training_csv
 from fleetlens.sources.models import Bundle, find_bundle, save_bundle
 from fleetlens.sources.tables import read_table
 
@@ -105,13 +105,13 @@ def churn_training_export(spark: SparkSession, data_dir: str) -> DataFrame:
     return rows
 
 
-def churn_libsvm_export(spark: SparkSession, data_dir: str, shards: int = 4) -> DataFrame:
+def churn_libsvm_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """Training rows as sparse LibSVM lines written into several shards."""
     rows, _ = encoded(spark, data_dir)
     out = rows.filter(F.col("split") == "train").select(KEY, libsvm_line("label", "features").alias("line"))
     path = new_output_path(spark, "churn_libsvm")
     out = materialize(out)
-    out.select("line").repartition(max(2, shards)).write.mode("error").text(path)
+    out.select("line").repartition(shard_count(out)).write.mode("error").text(path)
     return out
 
 

@@ -21,6 +21,7 @@ from fleetlens.functions.packing import pack_float64
 from fleetlens.operators import maintenance, prepare, timeseries
 from fleetlens.operators.evaluate import binary_counts
 from fleetlens.session import materialize, new_output_path, write_report
+from fleetlens.sources.files import write_dense_matrix
 from fleetlens.sources.tables import ENGINE_SENSORS, ENGINE_SETTINGS, read_table
 
 KEY, ORDER = "unit_id", "cycle"
@@ -41,7 +42,9 @@ def engine_runs(spark: SparkSession, data_dir: str, run_set: str) -> DataFrame:
 
 
 def training_scaler(spark: SparkSession, data_dir: str):
-    return prepare.ColumnScaler(inputCols=SCALED).fit(engine_runs(spark, data_dir, "train"))
+    """Ranges of the training rows; repeated rows can't change them, so the table is read as it is."""
+    rows = read_table(spark, data_dir, "engine_cycles").filter(F.col("run_set") == "train")
+    return prepare.ColumnScaler(inputCols=SCALED).fit(rows.withColumn("cycle_norm", F.col(ORDER).cast("double")))
 
 
 def scaled_train(spark: SparkSession, data_dir: str, scaler=None) -> DataFrame:
@@ -105,13 +108,10 @@ def engine_lifetime_distribution(spark: SparkSession, data_dir: str, bins: int =
                       normal_pdf(edge, mu, sigma).alias("density"), F.lit(mu).alias("mu"), F.lit(sigma).alias("sigma"))
 
 
-def engine_dense_matrix_export(spark: SparkSession, data_dir: str, shards: int = 4) -> DataFrame:
+def engine_dense_matrix_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """Smoothed training features as float32 arrays with rul labels, written as sharded Parquet."""
-    df = engine_rul_labels(spark, data_dir).select(
-        KEY, ORDER, F.array(*[F.col(c).cast("float") for c in MODEL_FEATURES]).alias("features"),
-        F.col("rul").alias("label"))
     path = new_output_path(spark, "engine_dense_matrix")
-    df.repartition(shards, KEY).write.mode("error").parquet(path)
+    write_dense_matrix(materialize(engine_rul_labels(spark, data_dir)), path, MODEL_FEATURES, "rul", [KEY, ORDER])
     return spark.read.parquet(path)
 
 

@@ -6,6 +6,8 @@ them collects data to the driver.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -111,17 +113,22 @@ def libsvm_line(label: str, features: str):
     return F.concat_ws(" ", F.col(label).cast("string"), F.array_join(F.filter(pairs, lambda s: s.isNotNull()), " "))
 
 
-def write_libsvm(df: DataFrame, path: str, label: str = "label", features: str = "features", shards: int = 4) -> None:
-    """Sharded LibSVM text: one line per row, at least two shards."""
-    df.select(libsvm_line(label, features).alias("value")).repartition(max(2, shards)).write.mode("error").text(path)
+def shard_count(df: DataFrame, rows_per_shard: int = 1_000_000, least: int = 4) -> int:
+    """Shards for a table so that each holds about ``rows_per_shard`` rows; give it stored rows, as it counts them."""
+    return max(least, math.ceil(df.count() / rows_per_shard))
+
+
+def write_libsvm(df: DataFrame, path: str, label: str = "label", features: str = "features", shards: int | None = None) -> None:
+    """Sharded LibSVM text, one line per row; the number of shards grows with the rows unless given."""
+    df.select(libsvm_line(label, features).alias("value")).repartition(shards or shard_count(df)).write.mode("error").text(path)
 
 
 def write_dense_matrix(df: DataFrame, path: str, features: list, label: str, keys: list | None = None,
-                       shards: int = 4) -> None:
-    """Dense float32 feature arrays with their label as sharded Parquet."""
+                       shards: int | None = None) -> None:
+    """Dense float32 feature arrays with their label as sharded Parquet; the number of shards grows with the rows unless given."""
     out = df.select(*(keys or []), F.array(*[F.col(c).cast("float") for c in features]).alias("features"),
                     F.col(label).alias("label"))
-    out.repartition(max(2, shards)).write.mode("error").parquet(path)
+    out.repartition(shards or shard_count(df)).write.mode("error").parquet(path)
 
 
 def json_instance_batches(df: DataFrame, order: list, features: str, size: int = 500,
