@@ -20,6 +20,16 @@ def _group(value: Column, cuts: Column) -> Column:
     return F.when(value.isNull(), -1).otherwise(F.size(F.filter(F.array_distinct(cuts), lambda c: c < value)))
 
 
+def _grouped(long: DataFrame, known: DataFrame, by: list) -> DataFrame:
+    """Each value with its group and whether it lies beyond the feature's range.
+
+    ``known`` has one row per feature and goes to the values: dealt by feature, each feature's values would meet in one task.
+    """
+    return long.join(F.broadcast(known.select("feature", "min", "max", "cuts")), "feature").select(
+        *by, "value", _group(F.col("value"), F.col("cuts")).alias("group"),
+        ((F.col("value") < F.col("min")) | (F.col("value") > F.col("max"))).alias("beyond"))
+
+
 def _shares(long: DataFrame, by: list) -> DataFrame:
     """Share of rows per group as a map, and the counts that range checks need."""
     counted = long.groupBy(*by, "group").agg(F.count(F.lit(1)).alias("n"), F.count("value").alias("known"), F.count_if("beyond").alias("beyond"))
@@ -33,9 +43,7 @@ def profile_features(df: DataFrame, features: list) -> DataFrame:
     cuts = smallest_reaching(long, "feature", "value")
     ranges = long.groupBy("feature").agg(F.min("value").alias("min"), F.max("value").alias("max")).join(cuts, "feature", "left").withColumn(
         "cuts", F.coalesce("cuts", F.array().cast("array<double>")))
-    grouped = long.join(ranges.select("feature", "cuts"), "feature").select(
-        "feature", "value", _group(F.col("value"), F.col("cuts")).alias("group"), F.lit(False).alias("beyond"))
-    return ranges.join(_shares(grouped, ["feature"]).select("feature", "counts", "rows"), "feature")
+    return ranges.join(_shares(_grouped(long, ranges, ["feature"]), ["feature"]).select("feature", "counts", "rows"), "feature")
 
 
 def compare_with_profile(df: DataFrame, profile: DataFrame, features: list, period: str) -> DataFrame:

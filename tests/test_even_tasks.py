@@ -2,6 +2,7 @@
 
 from pyspark.sql import functions as F
 
+from fleetlens.operators import drift
 from fleetlens.plans import fleet_models
 from fleetlens.session import settings
 
@@ -20,3 +21,13 @@ def test_class_weights_leave_rows_where_they_are(spark):
         weighted = fleet_models.class_weights(rows)
         assert largest_share(weighted) < 0.2
         assert {(r.label, r.weight) for r in weighted.distinct().collect()} == {(0.0, 1.0), (1.0, 49.0)}
+
+
+def test_values_of_one_feature_stay_spread(spark):
+    rows = spark.range(0, 4000, 1, 8).select(F.lit("x").alias("feature"), F.col("id").cast("double").alias("value"))
+    known = spark.createDataFrame([("x", 10.0, 3000.0, [100.0, 2000.0])], "feature string, min double, max double, cuts array<double>")
+    with settings(spark, LARGE):
+        grouped = drift._grouped(rows, known, ["feature"])
+        assert largest_share(grouped) < 0.2
+        assert {(r.group, r.beyond): r["count"] for r in grouped.groupBy("group", "beyond").count().collect()} == {
+            (0, True): 10, (0, False): 91, (1, False): 1900, (2, False): 1000, (2, True): 999}
