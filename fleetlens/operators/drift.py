@@ -53,10 +53,8 @@ def compare_with_profile(df: DataFrame, profile: DataFrame, features: list, peri
     stability index over the profile's groups: 0 for equal shares, above about 0.25 for a clear shift.
     """
     known = profile.select("feature", "min", "max", "cuts", F.col("counts").alias("trained"), F.col("rows").alias("trained_rows"))
-    long = to_long(df, features, ids=[period], name="feature").join(known.select("feature", "min", "max", "cuts"), "feature")
-    grouped = long.select("feature", period, "value", _group(F.col("value"), F.col("cuts")).alias("group"),
-                          ((F.col("value") < F.col("min")) | (F.col("value") > F.col("max"))).alias("beyond"))
-    both = _shares(grouped, ["feature", period]).join(known, "feature")
+    long = to_long(df, features, ids=[period], name="feature")
+    both = _shares(_grouped(long, known, ["feature", period]), ["feature", period]).join(known, "feature")
 
     def share(counts: str, rows: str, group: Column) -> Column:
         found = F.coalesce(F.try_element_at(counts, group), F.lit(0)) / F.col(rows)
