@@ -9,13 +9,16 @@ from pyspark.sql import types as T
 from fleetlens.functions.columns import epoch_lit, epoch_micros
 
 
-def file_stream(spark: SparkSession, path: str, schema: T.StructType, files_per_trigger: int = 1) -> DataFrame:
-    """Parquet files landing under ``path`` (any depth), oldest first, a few files per micro-batch."""
-    return (spark.readStream.schema(schema)
-            .option("maxFilesPerTrigger", files_per_trigger)
-            .option("recursiveFileLookup", "true")
-            .option("pathGlobFilter", "*.parquet")
-            .parquet(path))
+def file_stream(spark: SparkSession, path: str, schema: T.StructType, files_per_trigger: int | None = None) -> DataFrame:
+    """Parquet files landing under ``path`` (any depth); a micro-batch takes all that have landed, or the oldest few.
+
+    Files written by one job hold rows of the same time.  Taken one by one, the first would move the
+    watermark past rows of the others.
+    """
+    reader = spark.readStream.schema(schema).option("recursiveFileLookup", "true").option("pathGlobFilter", "*.parquet")
+    if files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", files_per_trigger)
+    return reader.parquet(path)
 
 
 def batch_folder(root: str, batch_id: int) -> str:

@@ -16,7 +16,7 @@ from fleetlens.sources.tables import SCHEMAS
 from fleetlens.streaming.common import batch_folder, file_stream, run_available
 
 
-def messages(spark: SparkSession, source: str, files_per_trigger: int = 1) -> DataFrame:
+def messages(spark: SparkSession, source: str, files_per_trigger: int | None = None) -> DataFrame:
     return file_stream(spark, source, SCHEMAS["device_messages"], files_per_trigger)
 
 

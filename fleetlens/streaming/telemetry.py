@@ -26,7 +26,7 @@ KEYS = ["machine_id", "reading_time"]
 LATENESS = "73 hours"
 
 
-def readings(spark: SparkSession, source: str, files_per_trigger: int = 1) -> DataFrame:
+def readings(spark: SparkSession, source: str, files_per_trigger: int | None = None) -> DataFrame:
     return nan_to_null(file_stream(spark, source, SCHEMAS["telemetry"], files_per_trigger), SENSORS)
 
 

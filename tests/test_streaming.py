@@ -118,3 +118,15 @@ def test_ingest_survives_a_replayed_batch(spark):
     found = {r.reading_time: (r.received_at, r.n_copies) for r in stel.read_clean(spark, base).collect()}
     assert found == {t: (dt.datetime(2023, 1, 1), 3), t + dt.timedelta(hours=1): (t + dt.timedelta(hours=1), 1)}
     assert spark.read.parquet(base + "/quarantine").count() == 1
+
+
+def test_files_landed_together_are_one_batch(spark):
+    base = new_output_path(spark, "stream-files")
+    t = dt.datetime(2022, 1, 1)
+    far = dt.datetime(2030, 1, 1)
+    for name, rows in (("a", _readings(t, range(300, 303))), ("b", _readings(t, range(3))), ("c", [(far, 2, 0.0, 0.0, 0.0, 0.0, far)])):
+        _land(spark, rows, SCHEMAS["telemetry"], f"{base}/source/{name}")
+        if name != "a":  # the older readings of the second file land with the first
+            stel.run_window_stats(spark, base + "/source", base + "/out", base + "/ckpt")
+    out = stel.read_window_stats(spark, base + "/out").filter("machine_id = 1 and width_hours = 3").orderBy("window_start").collect()
+    assert [(r.window_start, r.n) for r in out] == [(t, 3), (t + dt.timedelta(hours=300), 3)]
