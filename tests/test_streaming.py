@@ -130,3 +130,13 @@ def test_files_landed_together_are_one_batch(spark):
             stel.run_window_stats(spark, base + "/source", base + "/out", base + "/ckpt")
     out = stel.read_window_stats(spark, base + "/out").filter("machine_id = 1 and width_hours = 3").orderBy("window_start").collect()
     assert [(r.window_start, r.n) for r in out] == [(t, 3), (t + dt.timedelta(hours=300), 3)]
+
+
+def test_pewma_drops_nothing_of_files_landed_together(spark):
+    base = new_output_path(spark, "stream-pewma-files")
+    t = dt.datetime(2022, 1, 1)
+    _land(spark, _readings(t, range(300, 303)), SCHEMAS["telemetry"], base + "/source/a")
+    _land(spark, _readings(t, range(3)), SCHEMAS["telemetry"], base + "/source/b")
+    stel.run_pewma(spark, base + "/source", base + "/out", base + "/ckpt")
+    assert stel.dropped_late(spark, base + "/out") == 0
+    assert [r.value for r in stel.read_pewma(spark, base + "/out").orderBy("reading_time").collect()] == [40.0, 41.0, 42.0]
