@@ -14,7 +14,7 @@ import math
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -115,7 +115,11 @@ def band_anomalies(df: DataFrame, value: str = "value", mean: str = "mean", std:
 
 
 def _drift_step(width: int, weight: float, limit: float, block: int = 256):
-    """Per-partition function of ``joint_drift``: key, time, sensors and moments in, statistic and alarm out."""
+    """Per-partition function of ``joint_drift``: key, time, sensors and stretch heads in, statistic and alarm out.
+
+    The row before each stretch of a series has no reading but the stretch's head: how many readings
+    came before, their smoothed values, and the moments of the whole series.
+    """
     keep = 1.0 - weight
     age = np.arange(block)
     # Row i of the matrix weighs the readings up to i, so a block is smoothed by one product.
@@ -136,20 +140,22 @@ def _drift_step(width: int, weight: float, limit: float, block: int = 256):
         return np.linalg.inv(corr) / np.outer(sd, sd)
 
     def run(batches):
-        current, seen, z, mean, inv = None, 0, np.zeros(width), None, None
+        seen, z, mean, inv, known = 0, np.zeros(width), None, None, None
         for batch in batches:
             n = batch.num_rows
             if not n:
                 continue
-            keys = batch.column(0).to_pylist()
             x = np.column_stack([batch.column(2 + i).to_numpy(zero_copy_only=False) for i in range(width)])
-            moments = batch.column(2 + width).flatten().to_numpy(zero_copy_only=False).reshape(n, -1)
+            is_head = batch.column(2 + width).is_valid()
+            at_heads = np.flatnonzero(is_head.to_numpy(zero_copy_only=False))
+            heads = batch.column(2 + width).flatten().to_numpy(zero_copy_only=False).reshape(-1, 2 + 2 * width + len(upper[0]))
             t2 = np.full(n, np.nan)
-            starts = [i for i in range(n) if i == 0 or keys[i] != keys[i - 1]]
-            for start, stop in zip(starts, [*starts[1:], n]):
-                if keys[start] != current:
-                    current, seen, z = keys[start], 0, np.zeros(width)
-                    mean, inv = moments[start, 1:1 + width], inverse(moments[start])
+            for head, start, stop in zip([None, *heads], [0, *(at_heads + 1)], [*at_heads, n]):
+                if head is not None:
+                    seen, moments = int(head[0]), head[1 + width:]
+                    if known is None or not np.array_equal(moments, known):
+                        known, mean, inv = moments, moments[1:1 + width], inverse(moments)
+                    z = head[1:1 + width] - (1 - keep ** seen) * mean
                 if inv is None:
                     continue
                 for at in range(start, stop, block):
@@ -159,27 +165,57 @@ def _drift_step(width: int, weight: float, limit: float, block: int = 256):
                     spread = weight / (2 - weight) * (1 - keep ** (2.0 * (seen + age[:k] + 1)))
                     t2[at:at + k] = np.einsum("ij,jk,ik->i", path, inv, path) / spread
                     seen, z = seen + k, path[-1]
-            yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), pa.array(t2, mask=np.isnan(t2)),
+            out = pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), pa.array(t2, mask=np.isnan(t2)),
                                               pa.array(t2 > limit)], ["key", "time", "t2", "alarm"])
+            yield out.filter(batch.column(2 + width).is_null())
 
     return run
 
 
-def joint_drift(df: DataFrame, key: str, order: str, cols: list, weight: float = 0.1, limit: float = 12.73) -> DataFrame:
+def _smoothed_before(rows: DataFrame, key: str, order: str, cols: list, weight: float) -> DataFrame:
+    """``(key, __stretch, __before)``: how many readings come before each stretch, and their smoothed values.
+
+    A stretch adds its own smoothed values, which fade with each later reading; after ``40 / weight``
+    readings less is left of them than a double can show.
+    """
+    keep, fade = F.lit(1.0 - weight), math.ceil(40 / weight)
+    back = F.row_number().over(Window.partitionBy(key, "__stretch").orderBy(F.col(order).desc())) - 1
+    ends = rows.withColumn("__share", F.pow(keep, back) * weight).groupBy(key, "__stretch").agg(
+        F.count("*").alias("__n"), F.array(*[F.sum(F.col("__share") * F.col(c)) for c in cols]).alias("__end"))
+    series = Window.partitionBy(key).orderBy("__stretch")
+    ends = ends.withColumn("__upto", F.sum("__n").over(series))
+    earlier = F.collect_list(F.struct("__upto", "__end")).over(series.rowsBetween(-fade, -1))
+    ends = ends.withColumn("__earlier", earlier).withColumn("__seen", F.col("__upto") - F.col("__n"))
+
+    def smoothed(i: int):
+        return F.aggregate("__earlier", F.lit(0.0), lambda total, e: total + e["__end"][i] * F.pow(keep, F.col("__seen") - e["__upto"]))
+
+    return ends.select(key, "__stretch", F.array(F.col("__seen").cast("double"), *[smoothed(i) for i in range(len(cols))]).alias("__before"))
+
+
+def joint_drift(df: DataFrame, key: str, order: str, cols: list, weight: float = 0.1, limit: float = 12.73,
+                stretch: Column | None = None) -> DataFrame:
     """Multivariate exponentially weighted moving average: ``(key, order, t2, alarm)`` per complete reading.
 
     ``t2`` is the squared distance of the smoothed readings from the series' mean, measured by its own
     covariance, so units and offsets don't matter and small shifts of several columns add up.  It is null,
     and never an alarm, where the covariance has no inverse.  Rows are sorted by series and streamed.
+
+    ``stretch`` cuts long series, so that no task has to sort a whole one: it must never fall as ``order``
+    rises, such as the month of a time.  Each stretch goes on from the smoothed values before it.
     """
-    from fleetlens.session import ship_package
+    from fleetlens.session import materialize, ship_package
 
     ship_package(df.sparkSession)
-    rows = df.select(key, order, *cols).dropna(subset=cols)
+    whole = F.lit(0) if stretch is None else stretch
+    rows = materialize(df.select(key, whole.alias("__stretch"), order, *cols).dropna(subset=[key, *cols]))
     pairs = [(a, b) for i, a in enumerate(cols) for b in cols[i:]]
     moments = rows.groupBy(key).agg(F.array(F.count("*").cast("double"), *[F.avg(c) for c in cols], *[
         F.coalesce(F.covar_samp(a, b), F.lit(0.0)) for a, b in pairs]).alias("__moments"))
-    ordered = rows.join(moments, key).select(key, order, *cols, "__moments").repartition(key).sortWithinPartitions(key, order)
+    heads = _smoothed_before(rows, key, order, cols, weight).join(moments, key).select(
+        key, "__stretch", F.concat("__before", "__moments").alias("__head"))
+    ordered = rows.unionByName(heads, allowMissingColumns=True).repartition(key, "__stretch").sortWithinPartitions(
+        key, "__stretch", F.col("__head").isNull(), order).select(key, order, *cols, "__head")
     types = {f.name: f.dataType.simpleString() for f in rows.schema.fields}
     out = ordered.mapInArrow(_drift_step(len(cols), weight, limit), f"key {types[key]}, time {types[order]}, t2 double, alarm boolean")
     return out.withColumnsRenamed({"key": key, "time": order})

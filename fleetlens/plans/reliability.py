@@ -152,4 +152,5 @@ def machine_daily_log(spark: SparkSession, data_dir: str) -> DataFrame:
 def multivariate_sensor_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Readings at which a machine's four sensors have drifted together further than chance allows."""
     clean, _ = fleet.clean_readings(fleet.load_telemetry(spark, data_dir))
-    return anomaly.joint_drift(clean, "machine_id", "reading_time", SENSORS)
+    month = F.trunc(F.to_date("reading_time"), "month")
+    return anomaly.joint_drift(clean, "machine_id", "reading_time", SENSORS, stretch=month)

@@ -2,7 +2,10 @@
 
 import numpy as np
 
+from pyspark.sql import functions as F
+
 from fleetlens.operators.anomaly import joint_drift
+from fleetlens.session import settings
 
 COLS = ["a", "b", "c"]
 
@@ -33,3 +36,16 @@ def test_joint_drift_equals_plain_recurrence(spark):
     assert any(a for _, a in found[1])
     assert all(f == (None, False) for k in (3, 4, 5) for f in found[k])
     assert [len(found[k]) for k in sorted(found)] == [700, 40, 3, 30, 30]
+
+
+def test_stretches_go_on_from_each_other_and_spread_over_tasks(spark):
+    rng = np.random.default_rng(4)
+    x = rng.normal(size=(900, 3)) * [1, 20, 0.1] + [5, 100, 0]
+    df = spark.createDataFrame([(1, i, *map(float, r)) for i, r in enumerate(x)], "k long, i long, a double, b double, c double")
+    # Stretches of 1, 2, 4 ... readings, so some are shorter than the smoothing reaches back.
+    out = joint_drift(df, "k", "i", COLS, stretch=F.floor(F.log2(F.col("i") + 1)))
+    with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false", "spark.sql.execution.arrow.maxRecordsPerBatch": "50"}):
+        found = sorted(out.withColumn("part", F.spark_partition_id()).collect(), key=lambda r: r["i"])
+    assert len({r["part"] for r in found}) > 1
+    assert np.allclose([r["t2"] for r in found], plain(x), rtol=1e-8)
+    assert len(found) == 900
