@@ -19,7 +19,7 @@ from pyspark.ml.classification import (
     OneVsRest,
 )
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.feature import VectorAssembler
+from pyspark.ml.feature import QuantileDiscretizer, VectorAssembler
 from pyspark.ml.regression import AFTSurvivalRegression, GBTRegressor, LinearRegression
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -144,3 +144,22 @@ def fit_least_absolute(df: DataFrame, label: str, reg: float = 0.0, floor: float
             break
         last, rows = mean, rows.drop("prediction")
     return model
+
+
+def fit_boosted_cells(df: DataFrame, features: list, label: str, rounds: int = 40, depth: int = 5, bins: int = 32,
+                      seed: int = 42) -> PipelineModel:
+    """Boosted squared-error trees whose cost of fitting doesn't grow with the rows.
+
+    Trees only ask in which of ``bins`` ranges a value lies, so rows that agree in all ranges always share
+    a leaf.  Each such cell is one row of the fit, with its mean label and its number of rows as weight,
+    which gives the trees that all rows would.  There are at most ``bins ** len(features)`` cells, so this
+    is for few features.
+    """
+    ranges = [f"__bin_{c}" for c in features]
+    binning = Pipeline(stages=[
+        QuantileDiscretizer(numBucketsArray=[bins] * len(features), inputCols=features, outputCols=ranges),
+        VectorAssembler(inputCols=ranges, outputCol="features")]).fit(df)
+    discretizer, assembler = binning.stages
+    cells = discretizer.transform(df).groupBy(*ranges).agg(F.avg(label).alias(label), F.count("*").cast("double").alias("__rows"))
+    gbt = GBTRegressor(labelCol=label, weightCol="__rows", maxIter=rounds, maxDepth=depth, maxBins=bins, seed=seed)
+    return PipelineModel([discretizer, assembler, gbt.fit(assembler.transform(materialize(cells)))])
